@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkload.functions import jsontext
+from sparkload.functions.rows import evaluate_once
 
 # The measures requested from the API, in the order the API is asked for them.
 MEASURES = (
@@ -82,13 +83,11 @@ def with_reply_checks(replies: DataFrame, status: str = "status", body: str = "b
         .when(bad_measure, F.lit("bad_measure"))
         .when(bad_length, F.lit("length_mismatch"))
     )
-    df = df.withColumn("reason", reason)
-    for m in MEASURES:
-        df = df.withColumn(
-            f"_m_{m}",
-            F.coalesce(F.col(f"_a_{m}"), F.array_repeat(F.lit(None).cast("double"), n)),
-        )
-    return df.drop("_obj", "_h", *[f"_a_{m}" for m in MEASURES])
+    padded = {
+        f"_m_{m}": F.coalesce(F.col(f"_a_{m}"), F.array_repeat(F.lit(None).cast("double"), n))
+        for m in MEASURES
+    }
+    return evaluate_once(df, list(replies.columns), reason=reason, _time=F.col("_time"), **padded)
 
 
 def _drop_checks(df: DataFrame) -> DataFrame:
