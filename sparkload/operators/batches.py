@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkload.functions import pyudfs
+
 
 def run_sql(spark: SparkSession, statements: Sequence[str], args: dict | None = None) -> DataFrame | None:
     """Run SQL statements in order and return the last one's result.
@@ -28,10 +30,4 @@ def map_batches(
     may return any number of rows in ``schema``. Batches never cross
     partitions, so the work spreads over the cluster with the input."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = fn(batch)
-            if out is not None and len(out):
-                yield out
-
-    return df.mapInPandas(run, schema)
+    return df.mapInPandas(pyudfs.each_batch(fn), schema)

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkload.functions import dates
-from sparkload.operators import hourly, spatial
+from sparkload.operators import hourly, periods, spatial
 from sparkload.operators.graph import connected_components
-from sparkload.session import read_table
+from sparkload.session import fresh_dir, read_table
+from sparkload.sources import files as io
 
 MEASURES = hourly.MEASURES
 HOUR = 3600
@@ -347,3 +348,216 @@ def duplicate_location_groups(spark: SparkSession, base: str, max_km: float = 1.
     return comp.join(sizes, "component").select(
         F.col("node").alias("location_id"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+# ---------------------------------------------------------------------------
+# Requests, routing and snapshots
+# ---------------------------------------------------------------------------
+
+BASE_URL = "https://aq.example.invalid/v1/air-quality"
+
+
+def active_stations(locations: DataFrame) -> DataFrame:
+    """Active stations with usable coordinates."""
+    return spatial.valid_coordinates(locations.where(F.col("active")))
+
+
+def plain_decimal(x):
+    """Shortest text that reads back as the same double, in plain notation with
+    at least one digit after the point (``12.0``, ``-0.5``, ``0.0001``)."""
+    s = x.cast("string")
+    plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(s.contains("E"), plain).otherwise(s)
+
+
+def build_requests(locations: DataFrame, base_url: str = BASE_URL, measures=MEASURES) -> DataFrame:
+    """One API request URL per active station with usable coordinates."""
+    url = F.concat(
+        F.lit(base_url + "?latitude="),
+        plain_decimal(F.col("latitude")),
+        F.lit("&longitude="),
+        plain_decimal(F.col("longitude")),
+        F.lit("&hourly=" + ",".join(measures) + "&timezone=UTC"),
+    )
+    return active_stations(locations).select("location_id", url.alias("url"))
+
+
+def location_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The request URL of every active station, as the fetch step sends it."""
+    return build_requests(_locations(spark, base))
+
+
+def status_reason(status):
+    """Why a reply is rejected by its HTTP status; NULL when accepted."""
+    return (
+        F.when(hourly.is_success(status), F.lit(None).cast("string"))
+        .when(status == 429, "rate_limited")
+        .when((status >= 400) & (status <= 499), "client_error")
+        .when((status >= 500) & (status <= 599), "server_error")
+        .otherwise("other")
+    )
+
+
+def check_status(replies: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Every reply with ``accepted`` and ``reason``. With ``out_dir``, accepted
+    and rejected replies are also written as two tables."""
+    split = replies.withColumn("accepted", hourly.is_success(F.col("status"))).withColumn(
+        "reason", status_reason(F.col("status"))
+    )
+    if out_dir is not None:
+        split.write.mode("overwrite").partitionBy("accepted").parquet(f"{out_dir}/replies_by_status")
+    return split
+
+
+def response_status_split(spark: SparkSession, base: str) -> DataFrame:
+    """Replies split into accepted and rejected by status, with a reason."""
+    out = fresh_dir(spark, "response_status_split")
+    check_status(_responses(spark, base).select("request_id", "location_id", "status"), out)
+    df = spark.read.parquet(f"{out}/replies_by_status")
+    return df.select("request_id", "location_id", "status", F.col("accepted").cast("boolean"), "reason")
+
+
+def default_routes():
+    """Ordered handling rules for replies: retry, reject, late, else load."""
+    late = dates.utc_wall_clock(F.col("fetched_at")) >= (F.col("ds").cast("timestamp_ntz") + F.expr("INTERVAL 2 DAYS"))
+    return [
+        ("retry", (F.col("status") == 429) | (F.col("status") >= 500)),
+        ("reject", (F.col("status") >= 400) & (F.col("status") <= 499)),
+        ("late", late),
+    ]
+
+
+def route_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Each reply assigned to one branch by ordered rules; each branch's rows
+    are written to their own folder."""
+    out = fresh_dir(spark, "route_responses")
+    routed = periods.route_rows(_responses(spark, base), default_routes(), "load")
+    routed.select("request_id", "location_id", "ds", "status", "fetched_at", "branch").write.mode(
+        "overwrite"
+    ).partitionBy("branch").parquet(f"{out}/routed")
+    return spark.read.parquet(f"{out}/routed").select("request_id", "branch")
+
+
+def backfill_requests(spark: SparkSession, base: str, as_of: str = "2025-11-30", n: int = 7) -> DataFrame:
+    """One request per active station and day for the last n logical dates."""
+    stations = active_stations(_locations(spark, base)).select("location_id")
+    fan = periods.fan_out(stations, n)
+    ds = F.date_sub(F.lit(as_of).cast("date"), F.col("idx"))
+    return fan.select(
+        "location_id",
+        F.col("idx").cast("int").alias("idx"),
+        ds.alias("ds"),
+        F.date_add(ds, 7).alias("ds_plus_7"),
+        dates.stamp(ds).alias("stamp"),
+        "label",
+        F.concat(F.lit("air_quality_"), dates.stamp(ds), F.lit(".parquet")).alias("file_name"),
+    )
+
+
+def missing_snapshot_days(
+    spark: SparkSession, base: str, as_of: str = "2025-11-30", catchup: bool = True
+) -> DataFrame:
+    """Logical dates since each active station's first day with no usable reply."""
+    stations = _locations(spark, base).where(F.col("active")).select("location_id", F.col("first_ds"))
+    checked = hourly.with_reply_checks(_responses(spark, base))
+    done = checked.where(F.col("reason").isNull()).select("location_id", "ds")
+    return periods.pending_periods(stations, done, as_of, ["location_id"], "first_ds", "ds", catchup)
+
+
+def missing_snapshot_days_no_catchup(spark: SparkSession, base: str) -> DataFrame:
+    """As ``missing_snapshot_days`` without catch-up: only the last date."""
+    return missing_snapshot_days(spark, base, catchup=False)
+
+
+SNAPSHOT_COLUMNS = ["location_id", "ds", "pos", "request_id", "time", *MEASURES]
+
+
+def snapshot_rows(replies: DataFrame) -> DataFrame:
+    """Rows a daily snapshot holds: the winning usable reply per station and date."""
+    return hourly.latest_per_day(replies).select(*SNAPSHOT_COLUMNS)
+
+
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a total order (planned as a top-k, not a sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def air_quality_snapshot_pipeline(
+    spark: SparkSession, replies: DataFrame, snapshot_dir: str, table: str = "air_quality_snapshot"
+) -> tuple[DataFrame, DataFrame]:
+    """Reshape replies, write one snapshot per ``ds`` (replacing only those
+    dates), register the snapshots as ``table`` and preview it. Returns
+    ``(snapshot, preview)``; rejected replies are written with their reason
+    to ``{snapshot_dir}_rejected``."""
+    hourly.payload_errors(replies).select("request_id", "location_id", "ds", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{snapshot_dir}_rejected")
+    io.write_dated_snapshot(snapshot_rows(replies), snapshot_dir)
+    snap = io.read_snapshots(spark, snapshot_dir).select(*SNAPSHOT_COLUMNS)
+    snap.createOrReplaceTempView(table)
+    return snap, preview(spark.table(table), ["location_id", "ds", "pos"])
+
+
+def air_quality_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Daily snapshots of the winning replies, registered as a table."""
+    snap, _ = air_quality_snapshot_pipeline(spark, _responses(spark, base), fresh_dir(spark, "air_quality_snapshot"))
+    return snap
+
+
+def snapshot_preview(spark: SparkSession, base: str) -> DataFrame:
+    """The first five snapshot rows ordered by location_id, ds, pos."""
+    return preview(snapshot_rows(_responses(spark, base)), ["location_id", "ds", "pos"])
+
+
+def rerun_snapshots(
+    spark: SparkSession, replies: DataFrame, snapshot_dir: str, from_ds: str | None, to_ds: str | None
+) -> DataFrame:
+    """Rebuild the snapshots of dates in ``[from_ds, to_ds]``: dates with a
+    usable reply are replaced, all others keep their files. Returns the
+    snapshot rows in range."""
+    in_range = F.lit(True)
+    if from_ds is not None:
+        in_range = in_range & (F.col("ds") >= F.lit(from_ds).cast("date"))
+    if to_ds is not None:
+        in_range = in_range & (F.col("ds") <= F.lit(to_ds).cast("date"))
+    io.write_dated_snapshot(snapshot_rows(replies.where(in_range)), snapshot_dir)
+    return io.read_snapshots(spark, snapshot_dir).where(in_range).select(*SNAPSHOT_COLUMNS)
+
+
+def snapshot_rerun(spark: SparkSession, base: str, from_ds: str | None = None, to_ds: str | None = None) -> DataFrame:
+    """Snapshots rebuilt for a date range, twice, over an earlier full build."""
+    out = fresh_dir(spark, "snapshot_rerun")
+    replies = _responses(spark, base)
+    io.write_dated_snapshot(snapshot_rows(replies), out)
+    rerun_snapshots(spark, replies, out, from_ds, to_ds)
+    return rerun_snapshots(spark, replies, out, from_ds, to_ds)
+
+
+# Reference SQL (DuckDB) for response_status_split.
+RESPONSE_STATUS_SPLIT_SQL = """
+SELECT request_id, location_id, status, status BETWEEN 200 AND 299 AS accepted,
+  CASE WHEN status BETWEEN 200 AND 299 THEN NULL WHEN status = 429 THEN 'rate_limited'
+       WHEN status BETWEEN 400 AND 499 THEN 'client_error' WHEN status BETWEEN 500 AND 599 THEN 'server_error'
+       ELSE 'other' END AS reason
+FROM aq_responses
+"""
+
+# Reference SQL (DuckDB) for route_responses with the default rules.
+ROUTE_RESPONSES_SQL = """
+SELECT request_id,
+  CASE WHEN status = 429 OR status >= 500 THEN 'retry'
+       WHEN status BETWEEN 400 AND 499 THEN 'reject'
+       WHEN fetched_at >= CAST(ds AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 2 DAY THEN 'late'
+       ELSE 'load' END AS branch
+FROM aq_responses
+"""
+
+# Reference SQL (DuckDB) for backfill_requests with as_of 2025-11-30 and n = 7.
+BACKFILL_REQUESTS_SQL = """
+SELECT location_id, CAST(i AS INTEGER) AS idx, CAST(DATE '2025-11-30' - CAST(i AS INTEGER) AS DATE) AS ds,
+  CAST(DATE '2025-11-30' - CAST(i AS INTEGER) + 7 AS DATE) AS ds_plus_7,
+  strftime(DATE '2025-11-30' - CAST(i AS INTEGER), '%Y%m%d') AS stamp, 'Task ' || i AS label,
+  'air_quality_' || strftime(DATE '2025-11-30' - CAST(i AS INTEGER), '%Y%m%d') || '.parquet' AS file_name
+FROM aq_locations, range(7) t(i)
+WHERE active AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+"""

@@ -17,14 +17,11 @@ of one merge per file.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from sparkload.functions import dates
+from sparkload.functions import dates, pyudfs
 from sparkload.operators import csvtext
 from sparkload.operators.hourly import is_success
 from sparkload.session import fresh_dir, read_table
@@ -294,10 +291,7 @@ def leave_by_company(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-@pandas_udf("string")
-def normal_name(names: pd.Series) -> pd.Series:
-    """NFKC form, lower case, white space trimmed and inner runs collapsed."""
-    return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFKC", s).lower().split()))
+normal_name = pandas_udf(pyudfs.normal_names, "string")
 
 
 def company_name_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -329,3 +323,26 @@ def land_employee_downloads(spark: SparkSession, base: str) -> DataFrame:
     return landed.join(files.select("file_id", "status"), "file_id").select(
         "file_id", "status", F.octet_length(body).cast("bigint").alias("n_bytes"), n_lines.cast("bigint").alias("n_lines")
     )
+
+
+def batch_python_transform(spark: SparkSession, base: str) -> DataFrame:
+    """A user Python function run over the employee table in Arrow batches:
+    each description becomes one row per comma-separated part."""
+    from sparkload.operators.batches import map_batches
+
+    e = _employees(spark, base).select("serial_number", "description")
+    return map_batches(e, pyudfs.description_parts, "serial_number bigint, part_no int, part string")
+
+
+# Reference SQL (DuckDB) for leave_by_company.
+LEAVE_BY_COMPANY_SQL = """
+SELECT company_name, count(*) AS n_employees, count(leave_days) AS n_with_leave,
+       CAST(coalesce(sum(leave_days), 0) AS BIGINT) AS total_leave, avg(leave_days) AS avg_leave
+FROM employees GROUP BY company_name
+"""
+
+# Reference SQL (DuckDB) for employee_staged_distinct, given employee_csv_rows as csv_rows.
+STAGED_DISTINCT_SQL = """
+SELECT file_id, serial_number, company_name, employee_markme, description, leave_days, count(*) AS n_copies
+FROM csv_rows GROUP BY ALL
+"""

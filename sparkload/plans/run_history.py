@@ -400,3 +400,20 @@ def dag_critical_path(spark: SparkSession, base: str, max_rounds: int = 1000) ->
         F.min_by(F.struct("total", "path"), F.struct(-F.col("total"), F.col("path"))).alias("_b")
     )
     return per_run.select("dag_id", "run_id", F.col("_b.total").alias("critical_seconds"), F.col("_b.path").alias("path"))
+
+
+# Reference SQL (DuckDB) for run_logical_dates.
+RUN_LOGICAL_DATES_SQL = """
+WITH runs AS (
+  SELECT DISTINCT regexp_extract(file_path, '^dag_id=([^/]+)/', 1) AS dag_id,
+                  regexp_extract(file_path, '/run_id=([^/]+)/', 1) AS run_id
+  FROM task_logs
+), ts AS (
+  SELECT dag_id, run_id, split_part(run_id, '__', 1) AS run_type,
+         CAST(substr(run_id, strpos(run_id, '__') + 2) AS TIMESTAMPTZ) AS logical_ts FROM runs
+)
+SELECT dag_id, run_id, run_type, logical_ts, CAST(timezone('UTC', logical_ts) AS DATE) AS ds,
+       CAST(CAST(timezone('UTC', logical_ts) AS DATE) + 7 AS DATE) AS ds_plus_7,
+       strftime(timezone('UTC', logical_ts), '%Y%m%d') AS stamp
+FROM ts
+"""

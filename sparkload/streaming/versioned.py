@@ -1,0 +1,62 @@
+"""A keyed table published in versions, for idempotent streaming sinks.
+
+Each micro-batch writes a complete new version to ``{root}/v=<batch_id>`` and
+then writes a commit marker. Readers take the newest committed version, so a
+half-written version is never seen. ``foreachBatch`` may run a batch again
+after a failure; a batch whose version is already committed is skipped, which
+makes replays change nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sparkload.sources.files import path_exists
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _marker(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012d}"
+
+    def committed(self, version: int) -> bool:
+        return path_exists(self.spark, self._marker(version))
+
+    def latest_version(self) -> int | None:
+        jvm, fs = self._fs()
+        commits = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        if not fs.exists(commits):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(commits)]
+        return max((int(n) for n in names if n.isdigit()), default=None)
+
+    def read(self) -> DataFrame | None:
+        v = self.latest_version()
+        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+
+    def publish(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as ``version`` and commit it, unless already committed."""
+        if self.committed(version):
+            return
+        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        jvm, fs = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(self._marker(version)), True)
+        out.close()
+
+
+def upsert_rows(current: DataFrame | None, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Replace the rows of ``current`` whose key is in ``updates`` and add the
+    new keys. The join is on the key only, so each side is shuffled once."""
+    if current is None:
+        return updates
+    return current.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
