@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from sparkload.functions import dates, pyudfs
 from sparkload.operators import csvtext
@@ -291,7 +292,7 @@ def leave_by_company(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-normal_name = pandas_udf(pyudfs.normal_names, "string")
+normal_name = pandas_udf(pyudfs.normal_names, StringType())
 
 
 def company_name_variants(spark: SparkSession, base: str) -> DataFrame:
