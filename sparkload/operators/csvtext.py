@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkload.functions.rows import evaluate_once
+from sparkload.functions.rows import evaluate_once, spread
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'(?!")[^,\r\n]*+'
@@ -93,7 +93,7 @@ def parse_documents(
     ``bad_record`` is the first record showing the reason."""
     keep = keep if keep is not None else list(docs.columns)
     recs, covered = split_records(F.col(text))
-    df = docs.withColumn("_fields", recs).withColumn("_covered", covered)
+    df = spread(docs).withColumn("_fields", recs).withColumn("_covered", covered)
     n = len(columns)
 
     def typed(fields: Column, i: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkload.functions import jsontext
-from sparkload.functions.rows import evaluate_once
+from sparkload.functions.rows import evaluate_once, spread
 
 # The measures requested from the API, in the order the API is asked for them.
 MEASURES = (
@@ -60,7 +60,7 @@ def with_reply_checks(replies: DataFrame, status: str = "status", body: str = "b
     """Add ``reason`` (NULL for a usable reply), ``_time`` (array of text) and one
     ``_m_<measure>`` array per measure, NULL-padded when the measure is absent."""
     b = F.col(body)
-    df = replies.withColumn("_obj", jsontext.strict_parse(b, "map<string,string>"))
+    df = spread(replies).withColumn("_obj", jsontext.strict_parse(b, "map<string,string>"))
     df = df.withColumn("_h", F.from_json(F.col("_obj")["hourly"], "map<string,string>", jsontext.STRICT))
     df = df.withColumn("_time", F.from_json(F.col("_h")["time"], "array<string>", jsontext.STRICT))
     n = F.size("_time")
