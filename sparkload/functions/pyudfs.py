@@ -45,3 +45,33 @@ def each_batch(fn):
                 yield out
 
     return run
+
+
+def http_get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+    """``(status, body, error)`` of one GET request; network failures become an
+    error text instead of an exception, so one bad URL does not fail a task."""
+    import urllib.error
+    import urllib.request
+
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            return resp.status, resp.read().decode("utf-8", errors="replace"), None
+    except urllib.error.HTTPError as e:
+        return e.code, e.read().decode("utf-8", errors="replace"), None
+    except Exception as e:  # network, DNS and timeout failures are recorded per row
+        return None, None, f"{type(e).__name__}: {e}"
+
+
+def fetch_batches(transport, timeout: float):
+    """A ``mapInPandas`` function that fetches each row's ``url``."""
+
+    def run(batches):
+        for batch in batches:
+            results = [transport(u, timeout) for u in batch["url"]]
+            out = batch[["request_id", "url"]].copy()
+            out["status"] = pd.array([r[0] for r in results], dtype="Int32")
+            out["body"] = [r[1] for r in results]
+            out["error"] = [r[2] for r in results]
+            yield out
+
+    return run

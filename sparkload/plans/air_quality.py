@@ -561,3 +561,14 @@ SELECT location_id, CAST(i AS INTEGER) AS idx, CAST(DATE '2025-11-30' - CAST(i A
 FROM aq_locations, range(7) t(i)
 WHERE active AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 """
+
+
+def air_quality_fetch(spark: SparkSession, base: str, base_url: str = BASE_URL, timeout: float = 5.0) -> DataFrame:
+    """Fetch the reply of every active station's request URL on the executors
+    and store status and raw body; failed requests keep their error."""
+    from sparkload.sources import http
+
+    reqs = build_requests(_locations(spark, base), base_url).withColumnRenamed("location_id", "request_id")
+    out = fresh_dir(spark, "air_quality_fetch")
+    stored = http.store_fetched(http.fetch_payloads(reqs, timeout=timeout), f"{out}/replies")
+    return stored.withColumnRenamed("request_id", "location_id")

@@ -118,3 +118,16 @@ def test_latest_per_hour_brute_force(spark, which, request):
     df = spark.read.parquet(f"{base}/aq_responses.parquet")
     got = {(r.location_id, r.time): tuple(r)[2:] for r in hourly.latest_per_hour(df).collect()}
     assert got == expected
+
+
+def test_fetch_with_injected_transport(spark):
+    from sparkload.sources import http
+
+    def transport(url, timeout):
+        # Made-up replies for the test: even ids answer 200, odd ids 503.
+        n = int(url.rsplit("=", 1)[1])
+        return (200, '{"hourly": {"time": []}}', None) if n % 2 == 0 else (503, "busy", None)
+
+    reqs = spark.createDataFrame([(i, f"https://api.invalid/x?id={i}") for i in range(10)], "request_id bigint, url string")
+    got = {r.request_id: r.status for r in http.fetch_payloads(reqs, transport, parallelism=3).collect()}
+    assert got == {i: 200 if i % 2 == 0 else 503 for i in range(10)}
