@@ -533,7 +533,7 @@ def snapshot_rerun(spark: SparkSession, base: str, from_ds: str | None = None, t
     return rerun_snapshots(spark, replies, out, from_ds, to_ds)
 
 
-# Reference SQL (DuckDB) for response_status_split.
+# DuckDB SQL stating the expected result of response_status_split.
 RESPONSE_STATUS_SPLIT_SQL = """
 SELECT request_id, location_id, status, status BETWEEN 200 AND 299 AS accepted,
   CASE WHEN status BETWEEN 200 AND 299 THEN NULL WHEN status = 429 THEN 'rate_limited'
@@ -542,7 +542,7 @@ SELECT request_id, location_id, status, status BETWEEN 200 AND 299 AS accepted,
 FROM aq_responses
 """
 
-# Reference SQL (DuckDB) for route_responses with the default rules.
+# DuckDB SQL stating the expected result of route_responses with the default rules.
 ROUTE_RESPONSES_SQL = """
 SELECT request_id,
   CASE WHEN status = 429 OR status >= 500 THEN 'retry'
@@ -552,7 +552,7 @@ SELECT request_id,
 FROM aq_responses
 """
 
-# Reference SQL (DuckDB) for backfill_requests with as_of 2025-11-30 and n = 7.
+# DuckDB SQL stating the expected result of backfill_requests with as_of 2025-11-30 and n = 7.
 BACKFILL_REQUESTS_SQL = """
 SELECT location_id, CAST(i AS INTEGER) AS idx, CAST(DATE '2025-11-30' - CAST(i AS INTEGER) AS DATE) AS ds,
   CAST(DATE '2025-11-30' - CAST(i AS INTEGER) + 7 AS DATE) AS ds_plus_7,

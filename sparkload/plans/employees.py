@@ -335,14 +335,14 @@ def batch_python_transform(spark: SparkSession, base: str) -> DataFrame:
     return map_batches(e, pyudfs.description_parts, "serial_number bigint, part_no int, part string")
 
 
-# Reference SQL (DuckDB) for leave_by_company.
+# DuckDB SQL stating the expected result of leave_by_company.
 LEAVE_BY_COMPANY_SQL = """
 SELECT company_name, count(*) AS n_employees, count(leave_days) AS n_with_leave,
        CAST(coalesce(sum(leave_days), 0) AS BIGINT) AS total_leave, avg(leave_days) AS avg_leave
 FROM employees GROUP BY company_name
 """
 
-# Reference SQL (DuckDB) for employee_staged_distinct, given employee_csv_rows as csv_rows.
+# DuckDB SQL stating the expected result of employee_staged_distinct, given employee_csv_rows as csv_rows.
 STAGED_DISTINCT_SQL = """
 SELECT file_id, serial_number, company_name, employee_markme, description, leave_days, count(*) AS n_copies
 FROM csv_rows GROUP BY ALL

@@ -402,7 +402,7 @@ def dag_critical_path(spark: SparkSession, base: str, max_rounds: int = 1000) ->
     return per_run.select("dag_id", "run_id", F.col("_b.total").alias("critical_seconds"), F.col("_b.path").alias("path"))
 
 
-# Reference SQL (DuckDB) for run_logical_dates.
+# DuckDB SQL stating the expected result of run_logical_dates.
 RUN_LOGICAL_DATES_SQL = """
 WITH runs AS (
   SELECT DISTINCT regexp_extract(file_path, '^dag_id=([^/]+)/', 1) AS dag_id,

@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL run by DuckDB on the same tables."""
+"""Reports compared with SQL stating their expected result, run by DuckDB on the same tables."""
 
 import math
 
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,fn", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, con, sf001, name, sql, fn):
+def test_matches_expected_sql(spark, con, sf001, name, sql, fn):
     expected_df = con.execute(sql).fetchdf()
     cols = list(expected_df.columns)
     expected = sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
