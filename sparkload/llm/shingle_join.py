@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkload.llm.columns import Codes, add_columns, as_bytes, byte_slices, stored
+from sparkload.llm.columns import Codes, add_columns, as_bytes, byte_slices, lists, stored
 from sparkload.llm.components import components
 from sparkload.session import read_table
 
@@ -36,7 +36,7 @@ SIMILAR_PERCENT = 85
 LIST_COST = 8
 # Each size class of large sets reaches up to this many times its smallest size.
 CLASS_RATIO = 1.6
-PIVOT_ROUNDS = 2
+SKETCH_LONGS = 8
 MOST_WORDS = 1_000_000
 # Up to this many text keys are sent to all tasks to find their texts; more are joined.
 SENT_KEYS = 2_000_000
@@ -172,20 +172,28 @@ def set_id(elements: np.ndarray) -> int:
     return int(mix(np.array([mix(elements).sum() + np.uint64(len(elements))], np.uint64)).view(np.int64)[0])
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """For each of 512 shares of all hashes, whether the set has an odd number in it."""
+    counts = np.bincount((elements >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
 def describe_sets(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with ``n_shingles long`` and ``set_id long``, which is null for
-    texts without words and equal for texts with the same shingles."""
+    """``docs`` with ``n_shingles long``, ``set_id long``, which is null for texts
+    without words and equal for texts with the same shingles, and ``sketch``."""
 
     def start():
         hasher = ShingleHasher(size)
 
         def compute(texts):
-            found = [(len(s), set_id(s) if len(s) else None) for s in hasher.sets(texts)]
-            return [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())]
+            found = [(len(s), set_id(s) if len(s) else None, sketch(s)) for s in hasher.sets(texts)]
+            sizes, ids, sketches = zip(*found)
+            counts = np.full(len(found), SKETCH_LONGS)
+            return [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(np.concatenate(sketches), counts)]
 
         return compute
 
-    return add_columns(docs, "n_shingles long, set_id long", start)
+    return add_columns(docs, "n_shingles long, set_id long, sketch array<long>", start)
 
 
 def shared_keys(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -258,56 +266,71 @@ def compare(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT,
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _may_be_similar(percent: int):
+    """Whether sets with the columns (n_shingles, sketch) of ``a`` and ``b`` may be
+    similar. Each shingle that only one set has changes one bit of a sketch, so
+    sketches differ in no more bits than the sets do in shingles."""
+    sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
+    bits = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_LONGS))
+    return (100 + percent) * bits <= (100 - percent) * sizes
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
     """``(node, component)`` for the shingle sets that are linked to others.
 
-    ``sets`` has the set_id and text_key of every document."""
+    ``sets`` has the set_id, n_shingles, sketch and text_key of every document."""
     members = stored(shared_keys(docs, percent, size), "shared_keys")
-    # One text for each set that meets another.
-    wanted = stored(
+    # One row for each set that meets another.
+    meeting = stored(
         sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
-        .groupBy("set_id").agg(F.min("text_key").alias("text_key")),
+        .groupBy("set_id")
+        .agg(*[F.min(c).alias(c) for c in ("text_key", "n_shingles", "sketch")]),
         "meeting_sets",
     )
-    few = F.broadcast(wanted) if wanted.count() <= SENT_KEYS else wanted
-    texts = stored(
-        docs.select("text", F.xxhash64("text").alias("text_key")).join(few, "text_key").groupBy("set_id").agg(F.first("text").alias("text")),
-        "meeting_texts",
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that are similar by their texts."""
+        pairs = stored(pairs, "set_pairs")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        wanted = stored(meeting.join(ends, "set_id", "left_semi").select("set_id", "text_key"), "wanted_texts")
+        few = F.broadcast(wanted) if wanted.count() <= SENT_KEYS else wanted
+        texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(few, "text_key")
+        texts = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")), "texts")
+        return stored(compare(pairs, texts, percent, size), "set_links")
+
+    def sketched(pairs: DataFrame) -> DataFrame:
+        first = meeting.select(F.col("set_id").alias("_a"), F.struct("n_shingles", "sketch").alias("a"))
+        second = meeting.select(F.col("set_id").alias("_b"), F.struct("n_shingles", "sketch").alias("b"))
+        both = pairs.join(first, "_a").join(second, "_b").where(_may_be_similar(percent))
+        return both.select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+
+    # Each set meets one pivot, the one it shares most keys with. The original of a group
+    # of copies has more keys in common with the others than they have with each other.
+    scores = members.groupBy("set_id").agg(F.count("*").alias("score"))
+    scored = members.join(scores, "set_id")
+    pivots = scored.groupBy("key").agg(F.max(F.struct("score", "set_id"))["set_id"].alias("_b"))
+    pivoted = (
+        members.join(pivots, "key").where("set_id <> _b")
+        .groupBy(F.col("set_id").alias("_a"), "_b").count()
+        .groupBy("_a").agg(F.max_by("_b", F.struct("count", "_b")).alias("_b"))
     )
+    links = similar(sketched(pivoted))
+    groups = components(links)
 
-    links = tested = groups = None
-    for step in range(PIVOT_ROUNDS + 1):
-        if groups is None:
-            open_members = members.withColumn("group", F.col("set_id"))
-        else:
-            named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-            named = named.select("key", "set_id", F.coalesce("component", "set_id").alias("group"))
-            apart = named.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high"))
-            open_members = named.join(apart.where("_low < _high").select("key"), "key", "left_semi")
-        if step < PIVOT_ROUNDS:
-            # Each set meets the pivot that it shares most keys with.
-            order = F.struct(F.xxhash64("set_id", F.lit(step)), "set_id", "group")
-            pivots = open_members.groupBy("key").agg(F.min(order).alias("pivot"))
-            pairs = (
-                open_members.join(pivots, "key")
-                .where(F.col("group") != F.col("pivot.group"))
-                .groupBy(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b"))
-                .count()
-                .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-            )
-        else:
-            # What is still apart is compared in full.
-            other = open_members.select("key", F.col("set_id").alias("b"), F.col("group").alias("_other"))
-            pairs = open_members.join(other, "key").where("group < _other").select(F.col("set_id").alias("a"), "b").distinct()
-        if tested is not None:
-            known = tested.unionByName(tested.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-        pairs = stored(pairs.select("a", "b"), "set_pairs")
-        found = stored(compare(pairs, texts, percent, size), "set_links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-    return groups
+    # Sets that share a key and are still apart are compared in full.
+    named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "key", "set_id", F.coalesce("component", "set_id").alias("group")
+    )
+    apart = named.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
+    rest = stored(
+        named.join(apart.select("key"), "key", "left_semi").join(meeting.drop("text_key"), "set_id"), "sets_apart"
+    )
+    pairs = rest.alias("a").join(
+        rest.alias("b"),
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & _may_be_similar(percent),
+    )
+    more = similar(pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def join_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
