@@ -15,7 +15,7 @@ from sparkload.session import fresh_dir
 
 # Text is handled in slices of about this size, which bounds a task's memory
 # whatever the number of rows in an Arrow batch.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Codes(dict):
@@ -46,7 +46,9 @@ def as_bytes(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
     return values.cast(pa.large_binary() if pa.types.is_large_string(values.type) else pa.binary()).to_pylist()
 
 
-def add_columns(df: DataFrame, fields: str, start: Callable[[], Callable], text: str = "text") -> DataFrame:
+def add_columns(
+    df: DataFrame, fields: str, start: Callable[[], Callable], text: str = "text", slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """``df`` with the columns ``fields`` (a DDL string), computed from ``text``.
 
     ``start()`` runs once in each task and returns the function that turns a
@@ -59,7 +61,7 @@ def add_columns(df: DataFrame, fields: str, start: Callable[[], Callable], text:
     def run(batches):
         compute = start()
         for batch in batches:
-            for part in byte_slices(batch, text):
+            for part in byte_slices(batch, text, slice_bytes):
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(as_bytes(part, text))], names)
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *new.fields]))

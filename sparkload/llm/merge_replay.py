@@ -26,6 +26,8 @@ from sparkload.llm.pieces import WORD_PATTERN, PieceTable
 from sparkload.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# The new words of this much text are encoded together. Each replay has a cost of its own.
+REPLAY_BYTES = 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -185,7 +187,7 @@ def encode(df: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
         table = PieceTable(ReplayEncoder(merges.value))
         return lambda texts: [lists(*table.encode_texts(texts))]
 
-    return add_columns(df, "ids array<int>", start, text)
+    return add_columns(df, "ids array<int>", start, text, REPLAY_BYTES)
 
 
 def decode(df: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
