@@ -2,9 +2,9 @@
 
 Spark's JSON reader is lenient: it accepts single quotes, ``NaN`` and text
 after the first value. These helpers parse a text column so that only one
-complete, standard JSON value passes. The trick is to wrap the text in
-``[...]`` and parse it as an array: trailing text or a second value then either
-breaks the array or gives it more than one element.
+complete, standard JSON value passes. The text is put into an array before an
+end mark. A second value, or text after the first, then breaks the array, adds
+an element, or closes the array before the mark.
 """
 
 from __future__ import annotations
@@ -24,8 +24,19 @@ STRICT = {
 }
 
 
+END_KEY = "\\u0001end"  # as written in JSON
+
+
 def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":0}}]'))
+
+
+def strict_array(text: Column, schema: str) -> Column:
+    """``text`` and the end mark as ``array<schema>``, or NULL unless ``text`` is
+    exactly one JSON value."""
+    marks = F.from_json(_wrapped(text), "array<string>", STRICT)
+    whole = (F.size(marks) == 2) & F.contains(F.get(marks, 1), F.lit("end"))
+    return F.when(whole, F.from_json(_wrapped(text), f"array<{schema}>", STRICT))
 
 
 def strict_parse(text: Column, schema: str) -> Column:
@@ -34,14 +45,12 @@ def strict_parse(text: Column, schema: str) -> Column:
     Returns NULL when the text is not one complete JSON value or does not fit
     the schema. A value that fits a map or array schema keeps its element order
     and repeated keys."""
-    arr = F.from_json(_wrapped(text), f"array<{schema}>", STRICT)
-    return F.when(F.size(arr) == 1, F.get(arr, 0))
+    return F.get(strict_array(text, schema), 0)
 
 
 def is_one_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON value of any kind."""
-    arr = F.from_json(_wrapped(text), "array<string>", STRICT)
-    return F.coalesce(F.size(arr) == 1, F.lit(False))
+    return strict_array(text, "string").isNotNull()
 
 
 def is_json_object(text: Column) -> Column:

@@ -17,18 +17,3 @@ def evaluate_once(df: DataFrame, keep: list[str], **columns: Column) -> DataFram
     value is computed exactly once."""
     packed = F.struct(*[c.alias(name) for name, c in columns.items()])
     return df.select(*keep, F.inline(F.array(packed)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster before costly per-row parsing.
-
-    Large inputs already arrive in many splits and are returned unchanged; a
-    small input held in fewer partitions than the cluster has cores (one small
-    file is one split) is redistributed round-robin so that every core parses
-    a share."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

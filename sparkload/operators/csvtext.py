@@ -18,15 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkload.functions.rows import evaluate_once, spread
+from sparkload.functions.rows import evaluate_once
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_UNQUOTED = r'(?!")[^,\r\n]*+'
+_UNQUOTED = r'(?!")(?:[^,\r\n]|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 RECORD_PATTERN = rf"\G{_FIELD}(?:,{_FIELD})*+\r?\n"
 FIELD_PATTERN = rf"\G{_FIELD},"
 
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _after_header(text: Column) -> Column:
@@ -93,7 +93,7 @@ def parse_documents(
     ``bad_record`` is the first record showing the reason."""
     keep = keep if keep is not None else list(docs.columns)
     recs, covered = split_records(F.col(text))
-    df = spread(docs).withColumn("_fields", recs).withColumn("_covered", covered)
+    df = docs.withColumn("_fields", recs).withColumn("_covered", covered)
     n = len(columns)
 
     def typed(fields: Column, i: Column) -> Column:

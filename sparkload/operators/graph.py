@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkload.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node on an edge, where ``component`` is
     the smallest node id of its connected component (edges are undirected)."""
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     labels = cut_lineage(
         both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node")
     )
-    for _ in range(max_rounds):
+    while True:
         # Each node takes the smallest label among itself and its neighbours.
         offered = both.join(labels.withColumnRenamed("node", "u"), "u").select(
             F.col("v").alias("node"), "label"
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     return labels.withColumnRenamed("label", "component")
 
 
-def reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """Transitive closure of directed edges ``(graph, u, v)`` within each graph:
     ``(graph, src, dst, depth)`` for every node ``dst`` reachable from ``src``
     by one or more edges, with the fewest edges ``depth``.
@@ -58,7 +58,7 @@ def reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     base = cut_lineage(base.withColumn("depth", F.lit(1)))
     closure = base
     frontier = base
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(
             base.select("graph", F.col("src").alias("dst"), F.col("dst").alias("_next")), ["graph", "dst"]
         ).select("graph", "src", F.col("_next").alias("dst"), (F.col("depth") + 1).alias("depth"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkload.functions import jsontext
-from sparkload.functions.rows import evaluate_once, spread
+from sparkload.functions.rows import evaluate_once
 
 PATH_PATTERN = r"^dag_id=([^/]+)/run_id=([^/]+)/task_id=([^/]+)/(?:map_index=(-?[0-9]+)/)?attempt=([0-9]+)\.log$"
 # ISO-8601 instant in UTC, written with 'Z' or '+00:00'.
@@ -68,10 +68,10 @@ ATTEMPT_FIELDS = ("ts", "level", "signal", "has_error_detail", "exc_type")
 def parse_lines(task_logs: DataFrame) -> DataFrame:
     """Each line with its parse: ``reason`` (NULL for a record) and the record
     fields. Copies of a line are not removed here."""
-    lines = spread(task_logs.select("file_path", "line_no", "line"))
-    lines = lines.withColumn("_rec", F.from_json(F.col("line"), RECORD_SCHEMA, jsontext.STRICT))
+    lines = task_logs.select("file_path", "line_no", "line")
+    lines = lines.withColumn("_rec", jsontext.strict_parse(F.col("line"), RECORD_SCHEMA))
     lines = lines.withColumn("_ts", utc_timestamp(F.col("_rec.timestamp")))
-    is_object = F.col("_rec").isNotNull() & F.rtrim(F.col("line")).endswith("}")
+    is_object = F.col("_rec").isNotNull() & F.col("line").rlike(r"^\s*\{")
     complete = (
         F.col("_ts").isNotNull()
         & F.col("_rec.level").isNotNull()

@@ -255,7 +255,7 @@ def employee_history(spark: SparkSession, base: str) -> DataFrame:
     accepted = accepted_records(_files(spark, base))
     steps = _file_steps(employees, accepted).where(F.col("kind") != "unchanged")
     first_company = accepted.groupBy(KEY).agg(F.min_by("company_name", F.struct(*APPLY_ORDER)).alias("_fc"))
-    base_company = employees.select(KEY, F.col("company_name").alias("_bc"))
+    base_company = employees.select(KEY, F.col("company_name").alias("_bc"), F.lit(True).alias("_known"))
     new_versions = (
         steps.join(base_company, KEY, "left")
         .join(first_company, KEY, "left")
@@ -263,7 +263,7 @@ def employee_history(spark: SparkSession, base: str) -> DataFrame:
             KEY,
             F.col("file_id").alias("source_file_id"),
             F.col("landed_at").alias("valid_from"),
-            F.coalesce(F.col("_bc"), F.col("_fc")).alias("company_name"),
+            F.when(F.col("_known"), F.col("_bc")).otherwise(F.col("_fc")).alias("company_name"),
             *UPDATED,
         )
     )

@@ -285,7 +285,9 @@ def log_event_templates(spark: SparkSession, base: str) -> DataFrame:
 
 def log_level_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Records per UTC hour and level."""
-    recs = tl.records(_logs(spark, base))
+    recs = tl.record_fields(_logs(spark, base), ("ts", "level")).select(
+        "ts", "level", *tl.path_identity(F.col("file_path"))
+    )
     return (
         recs.withColumn("hour_start", dates.utc_hour(F.col("ts")))
         .groupBy("hour_start", "level")
@@ -307,7 +309,7 @@ def task_duration_percentiles(spark: SparkSession, base: str, accuracy: int = 10
     )
 
 
-def log_distinct_runs_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def log_distinct_runs_approx(spark: SparkSession, base: str, rsd: float = 0.004) -> DataFrame:
     """Approximate distinct runs and task instances per logical day."""
     paths = _logs(spark, base).select("file_path").distinct()
     ids = paths.select(*tl.path_identity(F.col("file_path"))).where(F.col("dag_id").isNotNull())
@@ -351,7 +353,7 @@ def downstream_impact(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def dag_critical_path(spark: SparkSession, base: str, max_rounds: int = 1000) -> DataFrame:
+def dag_critical_path(spark: SparkSession, base: str) -> DataFrame:
     """Per run, the chain of dependent logged tasks with the largest total time.
 
     Dynamic programming over the job graph by iterated joins: ``best(t)`` is
@@ -361,18 +363,19 @@ def dag_critical_path(spark: SparkSession, base: str, max_rounds: int = 1000) ->
     can be a proper prefix of another path to the same node."""
     atts = attempts(spark, base)
     times = atts.groupBy("dag_id", "run_id", "task_id").agg(
-        ((F.unix_micros(F.max("end_ts")) - F.unix_micros(F.min("start_ts"))) / F.lit(1e6)).alias("secs")
+        # Whole microseconds, so that equal sums are equal in any order.
+        (F.unix_micros(F.max("end_ts")) - F.unix_micros(F.min("start_ts"))).alias("micros")
     )
     times = cut_lineage(times)
     edges = _edges(spark, base).select(F.col("graph").alias("dag_id"), F.col("u").alias("up"), F.col("v").alias("task_id"))
-    best = cut_lineage(times.select("dag_id", "run_id", "task_id", F.col("secs").alias("total"), F.array("task_id").alias("path")))
+    best = cut_lineage(times.select("dag_id", "run_id", "task_id", F.col("micros").alias("total"), F.array("task_id").alias("path")))
 
     def pick(df: DataFrame) -> DataFrame:
         return df.groupBy("dag_id", "run_id", "task_id").agg(
             F.min_by(F.struct("total", "path"), F.struct(-F.col("total"), F.col("path"))).alias("_b")
         ).select("dag_id", "run_id", "task_id", "_b.total", "_b.path")
 
-    for _ in range(max_rounds):
+    while True:
         ext = (
             best.withColumnRenamed("task_id", "up")
             .join(edges, ["dag_id", "up"])
@@ -382,7 +385,7 @@ def dag_critical_path(spark: SparkSession, base: str, max_rounds: int = 1000) ->
                 "dag_id",
                 "run_id",
                 "task_id",
-                (F.col("total") + F.col("secs")).alias("total"),
+                (F.col("total") + F.col("micros")).alias("total"),
                 F.concat("path", F.array("task_id")).alias("path"),
             )
         )
@@ -399,7 +402,7 @@ def dag_critical_path(spark: SparkSession, base: str, max_rounds: int = 1000) ->
     per_run = best.groupBy("dag_id", "run_id").agg(
         F.min_by(F.struct("total", "path"), F.struct(-F.col("total"), F.col("path"))).alias("_b")
     )
-    return per_run.select("dag_id", "run_id", F.col("_b.total").alias("critical_seconds"), F.col("_b.path").alias("path"))
+    return per_run.select("dag_id", "run_id", (F.col("_b.total") / 1_000_000).alias("critical_seconds"), F.col("_b.path").alias("path"))
 
 
 # DuckDB SQL stating the expected result of run_logical_dates.

@@ -114,9 +114,10 @@ def aq_stream_latest_readings(spark: SparkSession, base: str) -> DataFrame:
 def run_log_errors(logs: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Error and critical records per job and UTC hour; each line counts once
     however late its copies arrive."""
-    parsed = tl.parse_lines(logs).where(F.col("reason").isNull())
+    parsed = tl.parse_lines(logs).where(F.col("reason").isNull() & F.col("level").isin("error", "critical"))
+    # Only these lines are remembered, to tell their copies.
     once = parsed.select("file_path", "line_no", "level", "ts").dropDuplicates(["file_path", "line_no"])
-    bad = once.where(F.col("level").isin("error", "critical")).select(
+    bad = once.select(
         tl.path_identity(F.col("file_path"))[0], dates.utc_hour(F.col("ts")).alias("hour_start"), "level"
     )
     counts = bad.groupBy("dag_id", "hour_start").agg(
