@@ -24,7 +24,7 @@ STRICT = {
 }
 
 
-END_KEY = "\\u0001end"  # as written in JSON
+END_KEY = "@end@"
 
 
 def _wrapped(text: Column) -> Column:
@@ -32,11 +32,14 @@ def _wrapped(text: Column) -> Column:
 
 
 def strict_array(text: Column, schema: str) -> Column:
-    """``text`` and the end mark as ``array<schema>``, or NULL unless ``text`` is
-    exactly one JSON value."""
-    marks = F.from_json(_wrapped(text), "array<string>", STRICT)
-    whole = (F.size(marks) == 2) & F.contains(F.get(marks, 1), F.lit("end"))
-    return F.when(whole, F.from_json(_wrapped(text), f"array<{schema}>", STRICT))
+    """``text`` and the end mark as an array of type ``schema`` (a map, a struct or
+    ``string``), or NULL unless ``text`` is exactly one JSON value."""
+    if schema.startswith("struct<"):
+        schema = f"{schema[:-1]}, `{END_KEY}`:int>"
+    parsed = F.from_json(_wrapped(text), f"array<{schema}>", STRICT)
+    last = F.get(parsed, 1)
+    marked = F.contains(last, F.lit(END_KEY)) if schema == "string" else last[END_KEY].isNotNull()
+    return F.when((F.size(parsed) == 2) & marked, parsed)
 
 
 def strict_parse(text: Column, schema: str) -> Column:

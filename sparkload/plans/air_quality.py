@@ -61,6 +61,18 @@ def aq_payload_errors(spark: SparkSession, base: str) -> DataFrame:
     return hourly.payload_errors(_responses(spark, base)).select("request_id", "location_id", "ds", "reason")
 
 
+def aq_station_uptime(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and UTC day, the share of scheduled fetches whose reply can be
+    used. A fetch without a stored reply counts as failed."""
+    checked = hourly.with_reply_checks(_responses(spark, base).select("request_id", "status", "body"))
+    usable = checked.where(F.col("reason").isNull()).select("request_id", F.lit(1).alias("_usable"))
+    fetches = read_table(spark, base, "aq_fetches")
+    counts = fetches.join(usable, "request_id", "left").groupBy(
+        "location_id", dates.utc_date(F.col("scheduled_at")).alias("day")
+    ).agg(F.count("*").alias("n_scheduled"), F.count("_usable").alias("n_usable"))
+    return counts.withColumn("uptime", F.col("n_usable") / F.col("n_scheduled"))
+
+
 def aq_latest_per_hour(spark: SparkSession, base: str) -> DataFrame:
     """One reading per station and hour from the latest usable reply."""
     return readings(spark, base)

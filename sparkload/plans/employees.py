@@ -249,6 +249,25 @@ def employee_file_outcomes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def employee_load_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC landing day: files accepted and rejected, and the serials that
+    they inserted or changed. A day on which either count jumps shows a faulty
+    export before its rows are used."""
+    files = _files(spark, base)
+    day = dates.utc_date(F.col("landed_at")).alias("landing_day")
+    ok = F.col("reason").isNull()
+    loads = file_verdicts(files).groupBy(day).agg(
+        F.count(F.when(ok, 1)).alias("n_accepted"), F.count(F.when(~ok, 1)).alias("n_rejected")
+    )
+    # A serial counts once a day, however many files change it.
+    steps = _file_steps(_employees(spark, base), accepted_records(files)).select(day, KEY, "kind").distinct()
+    serials = steps.groupBy("landing_day").agg(
+        F.count(F.when(F.col("kind") == "inserted", 1)).alias("n_inserted"),
+        F.count(F.when(F.col("kind") == "changed", 1)).alias("n_changed"),
+    )
+    return loads.join(serials, "landing_day", "left").na.fill(0, ["n_inserted", "n_changed"])
+
+
 def employee_history(spark: SparkSession, base: str) -> DataFrame:
     """Version history of each employee record with validity intervals."""
     employees = _employees(spark, base)
