@@ -61,7 +61,12 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(strict_parse(text, "map<string,string>").isNotNull(), F.lit(False))
 
 
-def number_array(text: Column) -> Column:
-    """Parse a JSON array of numbers and nulls into ``array<double>``; NULL when
-    the text is anything else (strings, booleans or nested values inside)."""
-    return F.from_json(text, "array<double>", STRICT)
+def is_text_member(text: Column, name: str, value: Column) -> Column:
+    """Whether member ``name`` of the JSON object ``text`` is a JSON string, given
+    the ``value`` that ``from_json`` read for it.
+
+    ``from_json`` turns other values into text too. Only text that could be such
+    a value (a number, true, false, an object or an array) needs a second look."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    doubtful = value.rlike(r"\A(?:-?[0-9]|true\z|false\z|\{|\[)")
+    return F.when(doubtful, F.coalesce(kind == "STRING", F.lit(False))).otherwise(value.isNotNull())

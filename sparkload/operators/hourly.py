@@ -2,11 +2,11 @@
 
 A reply body is a JSON object whose ``hourly`` member holds parallel arrays:
 ``time`` (UTC text ``yyyy-MM-ddTHH:mm``) and one number array per measure.
-The body is parsed in layers, each a built-in ``from_json``: the body into a
-map of raw member texts, ``hourly`` into a map of raw array texts, and each
-array into its typed form. Keeping the raw maps tells an absent measure (NULL
-column) from a present but malformed one (an error), which a single struct
-parse cannot.
+The body is parsed by built-in ``from_json`` three times: as one JSON object,
+for the keys of ``hourly``, and for its typed arrays. The keys tell an absent
+measure (NULL column) from a present but malformed one (an error), which the
+typed parse alone cannot. Both read the body itself, so that an object or array
+written as quoted text is not taken for one.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ MEASURES = (
     "us_aqi",
 )
 
+HOURLY_KEYS = "struct<hourly:map<string,string>>"
+HOURLY_ARRAYS = f"struct<hourly:struct<time:array<string>, {', '.join(f'{m}:array<double>' for m in MEASURES)}>>"
+
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
 
 # Reasons a reply cannot be reshaped, in the order they are tested.
@@ -61,11 +64,12 @@ def with_reply_checks(replies: DataFrame, status: str = "status", body: str = "b
     ``_m_<measure>`` array per measure, NULL-padded when the measure is absent."""
     b = F.col(body)
     df = replies.withColumn("_obj", jsontext.strict_parse(b, "map<string,string>"))
-    df = df.withColumn("_h", F.from_json(F.col("_obj")["hourly"], "map<string,string>", jsontext.STRICT))
-    df = df.withColumn("_time", F.from_json(F.col("_h")["time"], "array<string>", jsontext.STRICT))
+    df = df.withColumn("_h", F.from_json(b, HOURLY_KEYS, jsontext.STRICT)["hourly"])
+    df = df.withColumn("_arrays", F.from_json(b, HOURLY_ARRAYS, jsontext.STRICT)["hourly"])
+    df = df.withColumn("_time", F.col("_arrays.time"))
     n = F.size("_time")
     for m in MEASURES:
-        df = df.withColumn(f"_a_{m}", jsontext.number_array(F.col("_h")[m]))
+        df = df.withColumn(f"_a_{m}", F.col("_arrays")[m])
     present = {m: F.map_contains_key("_h", F.lit(m)) for m in MEASURES}
     bad_measure = F.lit(False)
     bad_length = F.lit(False)
@@ -131,8 +135,8 @@ def latest_per_hour(replies: DataFrame) -> DataFrame:
     latest ``fetched_at``, ties going to the larger ``request_id``, and within
     that reply to the last position listing the hour.
 
-    This is one hash aggregation with ``max_by``: partial maxima are taken
-    before the shuffle, so a station that is re-fetched often costs one row
+    This is one aggregation with ``max_by``: partial maxima are taken before the
+    shuffle, so a station that is re-fetched often costs one row
     per hour and task, not one per reply."""
     rows = hourly_rows(replies, keep=("request_id", "location_id", "fetched_at"))
     order = F.struct("fetched_at", "request_id", "pos")
@@ -141,11 +145,11 @@ def latest_per_hour(replies: DataFrame) -> DataFrame:
     return latest.select("location_id", "time", "_v.request_id", *[f"_v.{m}" for m in MEASURES])
 
 
-def latest_per_day(replies: DataFrame) -> DataFrame:
+def latest_per_day(checked: DataFrame) -> DataFrame:
     """The rows of the winning usable reply per (location_id, ds): latest
     ``fetched_at``, then larger ``request_id``. This is what a daily snapshot
-    holds after reruns replaced it."""
-    checked = with_reply_checks(replies).where(F.col("reason").isNull())
+    holds after reruns replaced it. ``checked`` comes from ``with_reply_checks``."""
+    checked = checked.where(F.col("reason").isNull())
     arrays = ["_time", *[f"_m_{m}" for m in MEASURES]]
     # One aggregation carries the winner's arrays along; partial maxima are
     # taken before the shuffle, so only per-task winners move.

@@ -42,10 +42,10 @@ def period_of(ts: Column, schedule: Column) -> tuple[Column, Column]:
     offset = _cron_offset_seconds(schedule)
     shifted = w - F.make_dt_interval(secs=F.coalesce(offset, F.lit(0)))
     start = (
-        F.when(schedule == "@hourly", F.date_trunc("hour", w))
-        .when(schedule.isNull() | (schedule == "@daily"), F.date_trunc("day", w))
+        F.when(schedule == "@hourly", dates.whole_hour(w))
+        .when(schedule.isNull() | (schedule == "@daily"), F.to_date(w).cast("timestamp_ntz"))
         .when(schedule == "@weekly", dates.sunday_week_start(F.to_date(w)).cast("timestamp_ntz"))
-        .when(offset.isNotNull(), F.date_trunc("day", shifted) + F.make_dt_interval(secs=offset))
+        .when(offset.isNotNull(), F.to_date(shifted).cast("timestamp_ntz") + F.make_dt_interval(secs=offset))
     ).cast("timestamp_ntz")
     step = F.coalesce(schedule_step(schedule), F.when(schedule.isNull(), F.expr("INTERVAL 1 DAY")))
     return dates.utc_instant(start), dates.utc_instant(start + step)

@@ -74,9 +74,9 @@ def parse_lines(task_logs: DataFrame) -> DataFrame:
     is_object = F.col("_rec").isNotNull() & F.col("line").rlike(r"^\s*\{")
     complete = (
         F.col("_ts").isNotNull()
-        & F.col("_rec.level").isNotNull()
-        & F.col("_rec.event").isNotNull()
-        & F.col("_rec.logger").isNotNull()
+        & jsontext.is_text_member(F.col("line"), "level", F.col("_rec.level"))
+        & jsontext.is_text_member(F.col("line"), "event", F.col("_rec.event"))
+        & jsontext.is_text_member(F.col("line"), "logger", F.col("_rec.logger"))
     )
     reason = F.when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON)).when(~complete, F.lit(MISSING_FIELD))
     fields = {
@@ -194,9 +194,3 @@ def runs(atts: DataFrame) -> DataFrame:
 def run_logical_ts(run_id: Column) -> Column:
     """The logical timestamp in a run id, ``<type>__<ISO timestamp with offset>``."""
     return F.regexp_extract(run_id, r"^.*?__(.*)$", 1).try_cast("timestamp")
-
-
-def distinct_runs(task_logs: DataFrame) -> DataFrame:
-    """Distinct (dag_id, run_id) in the paths of all lines, malformed ones included."""
-    ids = task_logs.select(*path_identity(F.col("file_path")))
-    return ids.select(*RUN).distinct().where(F.col("dag_id").isNotNull())

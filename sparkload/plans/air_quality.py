@@ -12,6 +12,9 @@ holding the tables, and returns a DataFrame.
 
 from __future__ import annotations
 
+import contextlib
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -204,7 +207,7 @@ def aq_alert_episodes(spark: SparkSession, base: str, threshold: float = 150.0,
 def _station_hours(r: DataFrame) -> DataFrame:
     """Every whole hour from each station's first to last reading time."""
     span = r.groupBy("location_id").agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
-    first = F.date_trunc("hour", F.col("_lo")).cast("timestamp_ntz")
+    first = dates.whole_hour(F.col("_lo"))
     first = F.when(first < F.col("_lo"), first + F.expr("INTERVAL 1 HOUR")).otherwise(first)
     return span.select(
         "location_id",
@@ -228,7 +231,8 @@ def aq_forward_fill(spark: SparkSession, base: str, max_hours: int = 3) -> DataF
 
 def aq_hourly_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of missing hours between each station's first and last reading."""
-    r = _with_epoch(readings(spark, base).select("location_id", "time"))
+    hours = readings(spark, base).select("location_id", dates.whole_hour(F.col("time")).alias("time"))
+    r = _with_epoch(hours.distinct())
     nxt = F.lead("_t").over(_by_station_time())
     gaps = r.withColumn("_next", nxt).where(F.col("_next") - F.col("_t") > HOUR)
     return gaps.select(
@@ -249,7 +253,7 @@ def aq_measure_completeness(spark: SparkSession, base: str) -> DataFrame:
         *[F.count(m).alias(m) for m in MEASURES],
     )
     expected = (
-        (dates.epoch_seconds(F.col("_hi")) - dates.epoch_seconds(F.date_trunc("hour", "_lo").cast("timestamp_ntz")))
+        (dates.epoch_seconds(F.col("_hi")) - dates.epoch_seconds(dates.whole_hour(F.col("_lo"))))
         / HOUR
     ).cast("bigint") + 1
     per_station = per_station.withColumn("expected_hours", expected)
@@ -476,17 +480,12 @@ def missing_snapshot_days(
     return periods.pending_periods(stations, done, as_of, ["location_id"], "first_ds", "ds", catchup)
 
 
-def missing_snapshot_days_no_catchup(spark: SparkSession, base: str) -> DataFrame:
-    """As ``missing_snapshot_days`` without catch-up: only the last date."""
-    return missing_snapshot_days(spark, base, catchup=False)
-
-
 SNAPSHOT_COLUMNS = ["location_id", "ds", "pos", "request_id", "time", *MEASURES]
 
 
 def snapshot_rows(replies: DataFrame) -> DataFrame:
     """Rows a daily snapshot holds: the winning usable reply per station and date."""
-    return hourly.latest_per_day(replies).select(*SNAPSHOT_COLUMNS)
+    return hourly.latest_per_day(hourly.with_reply_checks(replies)).select(*SNAPSHOT_COLUMNS)
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
@@ -494,26 +493,35 @@ def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
+def show_preview(df: DataFrame, order_by: list[str]) -> None:
+    """Print the first rows to the error stream, which keeps standard output for results."""
+    with contextlib.redirect_stdout(sys.stderr):
+        preview(df, order_by).show()
+
+
 def air_quality_snapshot_pipeline(
     spark: SparkSession, replies: DataFrame, snapshot_dir: str, table: str = "air_quality_snapshot"
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Reshape replies, write one snapshot per ``ds`` (replacing only those
-    dates), register the snapshots as ``table`` and preview it. Returns
-    ``(snapshot, preview)``; rejected replies are written with their reason
-    to ``{snapshot_dir}_rejected``."""
-    hourly.payload_errors(replies).select("request_id", "location_id", "ds", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{snapshot_dir}_rejected")
-    io.write_dated_snapshot(snapshot_rows(replies), snapshot_dir)
+    dates), register the snapshots as ``table`` and show its first rows.
+
+    Replies are parsed once, into ``{snapshot_dir}_checked``; the rejected ones
+    are written with their reason to ``{snapshot_dir}_rejected``."""
+    kept = replies.select("request_id", "location_id", "ds", "fetched_at", "status", "body")
+    hourly.with_reply_checks(kept).drop("status", "body").write.parquet(f"{snapshot_dir}_checked")
+    checked = spark.read.parquet(f"{snapshot_dir}_checked")
+    rejected = checked.where(F.col("reason").isNotNull()).select("request_id", "location_id", "ds", "reason")
+    rejected.write.parquet(f"{snapshot_dir}_rejected")
+    io.write_dated_snapshot(hourly.latest_per_day(checked).select(*SNAPSHOT_COLUMNS), snapshot_dir)
     snap = io.read_snapshots(spark, snapshot_dir).select(*SNAPSHOT_COLUMNS)
     snap.createOrReplaceTempView(table)
-    return snap, preview(spark.table(table), ["location_id", "ds", "pos"])
+    show_preview(spark.table(table), ["location_id", "ds", "pos"])
+    return snap
 
 
 def air_quality_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Daily snapshots of the winning replies, registered as a table."""
-    snap, _ = air_quality_snapshot_pipeline(spark, _responses(spark, base), fresh_dir(spark, "air_quality_snapshot"))
-    return snap
+    return air_quality_snapshot_pipeline(spark, _responses(spark, base), fresh_dir(spark, "air_quality_snapshot"))
 
 
 def snapshot_preview(spark: SparkSession, base: str) -> DataFrame:
@@ -522,27 +530,111 @@ def snapshot_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rerun_snapshots(
-    spark: SparkSession, replies: DataFrame, snapshot_dir: str, from_ds: str | None, to_ds: str | None
+    spark: SparkSession, replies: DataFrame, snapshot_dir: str, from_ds: str | None = None, to_ds: str | None = None
 ) -> DataFrame:
     """Rebuild the snapshots of dates in ``[from_ds, to_ds]``: dates with a
-    usable reply are replaced, all others keep their files. Returns the
-    snapshot rows in range."""
-    in_range = F.lit(True)
+    usable reply are replaced, all others keep their files. Returns the rows of
+    the replaced dates."""
     if from_ds is not None:
-        in_range = in_range & (F.col("ds") >= F.lit(from_ds).cast("date"))
+        replies = replies.where(F.col("ds") >= F.lit(from_ds).cast("date"))
     if to_ds is not None:
-        in_range = in_range & (F.col("ds") <= F.lit(to_ds).cast("date"))
-    io.write_dated_snapshot(snapshot_rows(replies.where(in_range)), snapshot_dir)
-    return io.read_snapshots(spark, snapshot_dir).where(in_range).select(*SNAPSHOT_COLUMNS)
+        replies = replies.where(F.col("ds") <= F.lit(to_ds).cast("date"))
+    new = fresh_dir(spark, "snapshot_rows")
+    snapshot_rows(replies).write.parquet(new)
+    rebuilt = spark.read.parquet(new)
+    io.write_dated_snapshot(rebuilt, snapshot_dir)
+    return rebuilt
 
 
 def snapshot_rerun(spark: SparkSession, base: str, from_ds: str | None = None, to_ds: str | None = None) -> DataFrame:
-    """Snapshots rebuilt for a date range, twice, over an earlier full build."""
-    out = fresh_dir(spark, "snapshot_rerun")
-    replies = _responses(spark, base)
-    io.write_dated_snapshot(snapshot_rows(replies), out)
-    rerun_snapshots(spark, replies, out, from_ds, to_ds)
-    return rerun_snapshots(spark, replies, out, from_ds, to_ds)
+    """Snapshots rebuilt for a range of logical dates."""
+    return rerun_snapshots(spark, _responses(spark, base), fresh_dir(spark, "snapshot_rerun"), from_ds, to_ds)
+
+
+class RejectedReplies(RuntimeError):
+    """Replies with a status other than 2xx, where the job was told to stop on them."""
+
+
+def dated_requests(locations: DataFrame, from_ds: str, to_ds: str, base_url: str = BASE_URL) -> DataFrame:
+    """One request (location_id, ds, url) per active station and logical date in
+    ``[from_ds, to_ds]``, from the station's first day on."""
+    first = F.greatest(F.col("first_ds"), F.lit(from_ds).cast("date"))
+    last = F.lit(to_ds).cast("date")
+    days = locations.where(first <= last).select("location_id", F.explode(F.sequence(first, last)).alias("ds"))
+    return days.join(build_requests(locations, base_url), "location_id").select("location_id", "ds", "url")
+
+
+def answer_from_archive(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answer each request with the latest stored reply of its station and date,
+    or with status 404 when there is none. Stands in for the HTTP API."""
+    latest = responses.groupBy("location_id", "ds").agg(
+        F.max_by(F.struct("status", "body"), F.struct("fetched_at", "request_id")).alias("_r")
+    )
+    return requests.join(latest, ["location_id", "ds"], "left").select(
+        "location_id", "ds", "url", F.coalesce("_r.status", F.lit(404)).alias("status"), F.col("_r.body").alias("body")
+    )
+
+
+def ingest_replies(
+    spark: SparkSession, replies: DataFrame, out_dir: str, table: str = "air_quality", strict: bool = False
+) -> DataFrame:
+    """Take replies (location_id, ds, url, status, body), one per request, to an
+    analysis table.
+
+    Under ``out_dir``: ``replies`` holds them as they came, ``failed`` those that
+    give no rows with the reason, ``snapshots`` one folder per date and ``table``
+    the data of catalog table ``table``, which is replaced. With ``strict``, a
+    status other than 2xx raises ``RejectedReplies`` before anything but the raw
+    replies is written."""
+    replies.write.parquet(f"{out_dir}/replies")
+    stored = spark.read.parquet(f"{out_dir}/replies")
+    if strict:
+        bad = stored.where(~F.coalesce(hourly.is_success(F.col("status")), F.lit(False)))
+        first = bad.select("url", "ds", "status").head()
+        if first is not None:
+            raise RejectedReplies(f"status {first.status} for {first.url} on {first.ds}")
+    hourly.with_reply_checks(stored).drop("body").write.parquet(f"{out_dir}/checked")
+    checked = spark.read.parquet(f"{out_dir}/checked")
+    failed = checked.where(F.col("reason").isNotNull()).select("location_id", "ds", "url", "status", "reason")
+    failed.write.parquet(f"{out_dir}/failed")
+    rows = hourly.arrays_to_rows(checked, ["location_id", "ds"])
+    io.write_dated_snapshot(rows, f"{out_dir}/snapshots")
+    snapshots = io.read_snapshots(spark, f"{out_dir}/snapshots") if rows.head() else rows
+    result = io.replace_table(snapshots.select(*rows.columns), table, f"{out_dir}/table")
+    show_preview(result, ["location_id", "ds", "pos"])
+    return spark.read.parquet(f"{out_dir}/table")
+
+
+def air_quality_ingest(
+    spark: SparkSession, base: str, from_ds: str = "2025-09-01", to_ds: str = "2025-11-30", strict: bool = False
+) -> DataFrame:
+    """Request every active station and date, and turn the answers into dated
+    snapshots and the analysis table ``air_quality``."""
+    requests = dated_requests(_locations(spark, base), from_ds, to_ds)
+    replies = answer_from_archive(requests, _responses(spark, base))
+    return ingest_replies(spark, replies, fresh_dir(spark, "air_quality_ingest"), strict=strict)
+
+
+def aq_reading_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How far the last reply for a station and hour differs from the first, per
+    station and measure. Large changes mean that fresh data should wait."""
+    rows = hourly.hourly_rows(_responses(spark, base), keep=("request_id", "location_id", "fetched_at"))
+    value = F.struct("request_id", *MEASURES)
+    # Within a reply the last position of an hour counts, for both ends.
+    ends = rows.groupBy("location_id", "time").agg(
+        F.min_by(value, F.struct("fetched_at", "request_id", -F.col("pos"))).alias("_a"),
+        F.max_by(value, F.struct("fetched_at", "request_id", "pos")).alias("_b"),
+    ).where(F.col("_a.request_id") != F.col("_b.request_id"))
+    changes = [
+        F.struct(F.lit(m).alias("measure"), F.abs(F.col("_b")[m] - F.col("_a")[m]).alias("change")) for m in MEASURES
+    ]
+    pairs = ends.select("location_id", F.inline(F.array(*changes))).where(F.col("change").isNotNull())
+    return pairs.groupBy("location_id", "measure").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count(F.when(F.col("change") != 0, 1)).alias("n_revised"),
+        F.avg("change").alias("mean_change"),
+        F.max("change").alias("max_change"),
+    )
 
 
 # DuckDB SQL stating the expected result of response_status_split.

@@ -300,6 +300,42 @@ def employee_history(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+DUMP_HEADER = ("Serial Number", "Company Name", "Employee Markme", "Description", "Leave")
+
+
+class RejectedDump(ValueError):
+    """A dump with an empty or repeated serial number."""
+
+
+def write_dump(employees: DataFrame, path: str) -> None:
+    """Write the employee table as CSV files, each with a header."""
+    names = zip((c for c, _ in COLUMNS), DUMP_HEADER)
+    io.write_csv(employees.select(*[F.col(c).alias(title) for c, title in names]), path)
+
+
+def reload_staging(spark: SparkSession, dump: str, table: str, out_dir: str) -> DataFrame:
+    """Empty the staging table, then fill it with all records of a CSV dump.
+
+    A malformed record fails the read, and an empty or repeated serial number
+    raises ``RejectedDump``. The table is then left empty."""
+    schema = ", ".join(f"{c} {t}" for c, t in COLUMNS)
+    io.replace_table(spark.createDataFrame([], schema), table, f"{out_dir}/empty")
+    io.read_csv(spark, dump, schema).write.parquet(f"{out_dir}/loaded")
+    loaded = spark.read.parquet(f"{out_dir}/loaded")
+    bad = loaded.groupBy(KEY).count().where(F.col(KEY).isNull() | (F.col("count") > 1)).head()
+    if bad is not None:
+        raise RejectedDump(f"serial number {bad[0]} is on {bad[1]} records")
+    return io.point_table(spark, table, f"{out_dir}/loaded")
+
+
+def employee_staging_reload(spark: SparkSession, base: str) -> DataFrame:
+    """The employee table dumped to CSV and loaded into the emptied staging table."""
+    out = fresh_dir(spark, "employee_staging_reload")
+    write_dump(_employees(spark, base), f"{out}/dump")
+    reload_staging(spark, f"{out}/dump", "employee_staging", out)
+    return spark.read.parquet(f"{out}/loaded")
+
+
 def leave_by_company(spark: SparkSession, base: str) -> DataFrame:
     """Leave days by exact company name."""
     e = _employees(spark, base)

@@ -139,6 +139,29 @@ def dag_schedule_periods(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def run_start_delays(spark: SparkSession, base: str) -> DataFrame:
+    """Per job: how long after the end of their schedule period its scheduled
+    runs started. Growing delays show an overloaded schedule."""
+    lines = tl.parse_lines(_logs(spark, base)).where(F.col("reason").isNull())
+    # Copies of a line do not change a minimum, so they can stay.
+    files = lines.groupBy("file_path").agg(F.min("ts").alias("ts"))
+    runs = files.select(*tl.path_identity(F.col("file_path")), "ts").groupBy(*tl.RUN).agg(F.min("ts").alias("_start"))
+    scheduled = runs.where(F.col("run_id").rlike(r"\Ascheduled__[0-9].*(?:Z|[+-][0-9]{2}:?[0-9]{2})\z"))
+    begin = dates.utc_wall_clock(tl.run_logical_ts(F.col("run_id")))
+    end = dates.utc_instant(begin + periods.schedule_step(F.col("schedule")))
+    delays = (
+        scheduled.join(_specs(spark, base).select("dag_id", "schedule"), "dag_id")
+        .select("dag_id", "run_id", (F.unix_micros("_start") - F.unix_micros(end)).alias("_late"))
+        .where(F.col("_late").isNotNull())
+    )
+    return delays.groupBy("dag_id").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        (F.avg("_late") / 1e6).alias("mean_delay_s"),
+        (F.max("_late") / 1e6).alias("max_delay_s"),
+        F.min_by("run_id", F.struct(-F.col("_late"), F.col("run_id"))).alias("worst_run_id"),
+    )
+
+
 def error_type_counts(spark: SparkSession, base: str) -> DataFrame:
     """Failed and killed attempts by job, task and exception type."""
     bad = attempts(spark, base).where(F.col("status").isin("failed", "killed"))

@@ -57,6 +57,21 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType | str, multi_line
     )
 
 
+def write_csv(df: DataFrame, uri: str) -> None:
+    """Write CSV files that ``read_csv`` reads back unchanged: NULL as an empty
+    field and the empty string as ``""``."""
+    (
+        df.write.option("header", True)
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("encoding", "UTF-8")
+        .csv(uri)
+    )
+
+
 def land_bodies(df: DataFrame, uri: str, key: str, body: str = "body") -> DataFrame:
     """Store each row's raw ``body`` as a text file under ``{uri}/{key}=<value>/``.
 
@@ -98,24 +113,16 @@ def ensure_table(spark: SparkSession, path: str, schema: str, initial: DataFrame
     return True
 
 
-def load_staging(df: DataFrame, path: str, schema: str) -> DataFrame:
-    """Reset the staging table at ``path`` to hold exactly ``df`` in the
-    declared types, and return it read back."""
-    spark = df.sparkSession
-    target = spark.createDataFrame([], schema).schema
-    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def write_dated_snapshot(df: DataFrame, base: str, ds_col: str = "ds") -> None:
     """Write one Parquet snapshot per logical date under ``{base}/ds=<date>/``.
 
     Only dates present in ``df`` are replaced; every other date keeps its
     files. Writing the same rows again gives the same snapshot."""
-    # Sorting within tasks keeps one open file per task; a repartition by date
-    # would put a hot date into a single task.
+    # Rebalancing gathers each date into few files and still splits a hot date;
+    # sorting within tasks keeps one open file per task.
     (
-        df.sortWithinPartitions(ds_col)
+        df.hint("rebalance", F.col(ds_col))
+        .sortWithinPartitions(ds_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(ds_col)
@@ -129,14 +136,17 @@ def read_snapshots(spark: SparkSession, base: str, ds_col: str = "ds") -> DataFr
     return df.withColumn(ds_col, F.col(ds_col).cast("date"))
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Make the Parquet data at ``path`` queryable in SQL as ``name``."""
-    df = spark.read.parquet(path)
-    df.createOrReplaceTempView(name)
-    return df
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make catalog table ``name`` show the Parquet data at ``path``.
+
+    The table only refers to the folder, so what it showed before stays on disk."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path, "parquet")
+    return spark.table(name)
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` as catalog table ``name``, replacing rows and schema."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and make it catalog table ``name``,
+    replacing the table's rows and schema."""
+    df.write.parquet(path)
+    return point_table(df.sparkSession, name, path)

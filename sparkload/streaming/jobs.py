@@ -52,8 +52,9 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None
         raise query.exception()
 
 
-def _keyed_sink(table: VersionedTable, key: list[str]):
+def _keyed_sink(table: VersionedTable, key: list[str], checkpoint: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
+        table.claim(checkpoint)
         if table.committed(batch_id):
             return
         table.publish(upsert_rows(table.read(), batch, key), batch_id)
@@ -70,7 +71,7 @@ def run_order_totals(docs: DataFrame, table: VersionedTable, checkpoint: str) ->
         F.sum("n_orders").cast("bigint").alias("n_orders"),
         F.sum("total_exact").alias("total_exact"),
     )
-    _run(totals, _keyed_sink(table, ["customer_id"]), checkpoint)
+    _run(totals, _keyed_sink(table, ["customer_id"], checkpoint), checkpoint)
 
 
 def order_stream_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -99,7 +100,7 @@ def run_latest_readings(replies: DataFrame, table: VersionedTable, checkpoint: s
     latest = rows.groupBy("location_id", "time").agg(F.max_by(value, order).alias("_v")).select(
         "location_id", "time", "_v.request_id", *[f"_v.{m}" for m in hourly.MEASURES]
     )
-    _run(latest, _keyed_sink(table, ["location_id", "time"]), checkpoint)
+    _run(latest, _keyed_sink(table, ["location_id", "time"], checkpoint), checkpoint)
 
 
 def aq_stream_latest_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +125,7 @@ def run_log_errors(logs: DataFrame, table: VersionedTable, checkpoint: str) -> N
         F.count(F.when(F.col("level") == "error", 1)).alias("n_errors"),
         F.count(F.when(F.col("level") == "critical", 1)).alias("n_critical"),
     )
-    _run(counts, _keyed_sink(table, ["dag_id", "hour_start"]), checkpoint)
+    _run(counts, _keyed_sink(table, ["dag_id", "hour_start"], checkpoint), checkpoint)
 
 
 def log_stream_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -181,6 +182,7 @@ def run_employee_upsert(
     its version committed and does nothing."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        target.claim(checkpoint)
         if target.committed(batch_id):
             return
         accepted = emp.accepted_records(batch)

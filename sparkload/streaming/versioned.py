@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkload.sources.files import path_exists
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A stream writes to a table that another checkpoint has filled."""
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,6 +48,19 @@ class VersionedTable:
         v = self.latest_version()
         return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
 
+    def claim(self, checkpoint: str) -> None:
+        """Tie the table to the stream of ``checkpoint``, or check that it is.
+
+        A new checkpoint counts its batches from 0 again, so its first ones would
+        pass for batches that are already committed."""
+        stream = self.spark.read.text(f"{checkpoint}/metadata").head()[0]
+        owner = f"{self.root}/stream"
+        known = self.spark.read.text(owner).head() if path_exists(self.spark, owner) else None
+        if known is None:
+            self.spark.createDataFrame([(stream,)], "value string").write.mode("overwrite").text(owner)
+        elif known[0] != stream:
+            raise ForeignCheckpoint(f"{self.root} was filled from another checkpoint than {checkpoint}; use a new folder")
+
     def publish(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version`` and commit it, unless already committed."""
         if self.committed(version):
