@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkload.functions import dates
+from sparkload.functions import dates, money
 from sparkload.operators import hourly
 from sparkload.operators import orders as order_ops
 from sparkload.operators import tasklogs as tl
@@ -69,7 +69,7 @@ def run_order_totals(docs: DataFrame, table: VersionedTable, checkpoint: str) ->
     totals = once.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.sum("n_orders").cast("bigint").alias("n_orders"),
-        F.sum("total_exact").alias("total_exact"),
+        money.exact_sum("total_exact").alias("total_exact"),
     )
     _run(totals, _keyed_sink(table, ["customer_id"], checkpoint), checkpoint)
 
@@ -84,8 +84,6 @@ def order_stream_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def totals_view(table: VersionedTable) -> DataFrame:
-    from sparkload.functions import money
-
     return table.read().select(
         "customer_id", "n_docs", "n_orders", money.to_cents(F.col("total_exact")).alias("total_order_value")
     )

@@ -1,7 +1,7 @@
 """Texts that are almost valid. All of them are made up for the tests."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from sparkload.operators.csvtext import INT_PATTERN, split_records
 from sparkload.plans import employees
 
 
+EXACT = Context(prec=80)
+
+
 @pytest.mark.parametrize("text, good", [
     ('{"a":1}', True), (' {"a":1}\r\n', True), ("{}", True), ('{"a":1}] junk', False), ('{"a":1},{"b":2}', False),
     ('{"a":1},{"b":0}] x', False), ('{"a":1', False), ("[1]", False), ("", False), ("null", False),
@@ -24,16 +27,19 @@ def test_only_one_whole_object_passes(spark, text, good):
 def test_order_totals_keep_all_digits(spark):
     payloads = [
         '{"a":12345678901234567.89}', '{"a":0.005,"b":0.0000000001}', '{"a":1,"a":2.5}', '{"a":"1.5"}',
-        '{"a":9e26,"b":9e26}', '{"a":-1e2}',
+        '{"a":9e26,"b":9e26}', '{"a":-1e2}', '{"a":1e30,"b":0.000000000001}', '{"a":1234567890123456789}',
     ]
     docs = spark.createDataFrame([*enumerate(payloads)], "doc_id long, payload string")
-    found = {r.doc_id: (r.total_exact, r.reason) for r in orders.with_orders(docs).collect()}
+    found = {
+        r.doc_id: (r.total_exact and EXACT.add(*r.total_exact), r.reason) for r in orders.with_orders(docs).collect()
+    }
     assert found[0] == (Decimal("12345678901234567.89"), None)
     assert found[1] == (Decimal("0.0050000001"), None)
     assert found[2] == (Decimal("2.5"), None) and found[5] == (Decimal(-100), None)
     assert found[3] == (None, orders.BAD_VALUE)
-    # A total beyond the decimal type sets its document aside and lets the job go on.
-    assert found[4] == (None, orders.BAD_VALUE)
+    assert found[4] == (Decimal("1.8e27"), None)
+    assert found[6] == (Decimal("1000000000000000000000000000000.000000000001"), None)
+    assert found[7] == (Decimal(1234567890123456789), None)
 
 
 def test_log_lines_are_single_objects(spark):
