@@ -47,17 +47,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return labels.withColumnRenamed("label", "component")
 
 
-def reachability(edges: DataFrame) -> DataFrame:
+def reachability(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Transitive closure of directed edges ``(graph, u, v)`` within each graph:
     ``(graph, src, dst, depth)`` for every node ``dst`` reachable from ``src``
-    by one or more edges, with the fewest edges ``depth``.
+    by one or more edges, with the fewest edges ``depth``. With ``sources``
+    ``(graph, src)``, only paths from those nodes are followed.
 
     Semi-naive evaluation: each round extends only the pairs found in the
     previous round by one edge."""
     base = edges.select("graph", F.col("u").alias("src"), F.col("v").alias("dst")).distinct()
     base = cut_lineage(base.withColumn("depth", F.lit(1)))
-    closure = base
-    frontier = base
+    closure = base if sources is None else cut_lineage(base.join(sources, ["graph", "src"], "left_semi"))
+    frontier = closure
     while True:
         step = frontier.join(
             base.select("graph", F.col("src").alias("dst"), F.col("dst").alias("_next")), ["graph", "dst"]

@@ -357,9 +357,16 @@ def nearby_locations(spark: SparkSession, base: str, max_km: float = 5.0) -> Dat
 
 def duplicate_location_groups(spark: SparkSession, base: str, max_km: float = 1.0) -> DataFrame:
     """Stations linked by chains of pairs within ``max_km``: connected
-    components of the proximity graph, named by their smallest id."""
-    pairs = spatial.proximity_pairs(_locations(spark, base), max_km)
-    comp = connected_components(pairs, "location_a", "location_b")
+    components of the proximity graph, named by their smallest id.
+
+    Stations with equal coordinates are linked to one of them, and only that one
+    is compared with other places."""
+    spot = ["latitude", "longitude"]
+    stations = spatial.valid_coordinates(_locations(spark, base)).select("location_id", *spot)
+    places = stations.groupBy(*spot).agg(F.min("location_id").alias("place"))
+    near = spatial.proximity_pairs(places, max_km, key="place").select("location_a", "location_b")
+    same = stations.join(places, spot).where("location_id <> place").select("place", "location_id")
+    comp = connected_components(near.union(same), "location_a", "location_b")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("location_id"), F.col("component").alias("group_id"), "group_size"

@@ -268,33 +268,42 @@ def employee_load_stats(spark: SparkSession, base: str) -> DataFrame:
     return loads.join(serials, "landing_day", "left").na.fill(0, ["n_inserted", "n_changed"])
 
 
-def employee_history(spark: SparkSession, base: str) -> DataFrame:
-    """Version history of each employee record with validity intervals."""
-    employees = _employees(spark, base)
-    accepted = accepted_records(_files(spark, base))
-    steps = _file_steps(employees, accepted).where(F.col("kind") != "unchanged")
-    first_company = accepted.groupBy(KEY).agg(F.min_by("company_name", F.struct(*APPLY_ORDER)).alias("_fc"))
-    base_company = employees.select(KEY, F.col("company_name").alias("_bc"), F.lit(True).alias("_known"))
-    new_versions = (
-        steps.join(base_company, KEY, "left")
-        .join(first_company, KEY, "left")
-        .select(
-            KEY,
-            F.col("file_id").alias("source_file_id"),
-            F.col("landed_at").alias("valid_from"),
-            F.when(F.col("_known"), F.col("_bc")).otherwise(F.col("_fc")).alias("company_name"),
-            *UPDATED,
-        )
-    )
-    firsts = employees.select(
+def first_versions(employees: DataFrame) -> DataFrame:
+    """The employee table as first versions, which no file has started."""
+    return employees.select(
         KEY, F.lit(None).cast("bigint").alias("source_file_id"), F.lit(None).cast("timestamp").alias("valid_from"),
         "company_name", *UPDATED,
     )
-    versions = firsts.unionByName(new_versions)
+
+
+def new_versions(versions: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The versions that accepted records start, with the columns of ``versions``.
+
+    The records must have landed after those that ``versions`` come from. A
+    serial keeps the company name of its first version."""
+    latest = (
+        versions.join(accepted.select(KEY).distinct(), KEY, "left_semi")
+        .groupBy(KEY)
+        .agg(F.max_by(F.struct("company_name", *UPDATED), F.struct("valid_from", "source_file_id")).alias("_v"))
+        .select(KEY, "_v.*")
+    )
+    in_order = Window.partitionBy(KEY).orderBy(*APPLY_ORDER)
+    records = accepted.withColumn("_first_company", F.first("company_name").over(in_order))
+    kept = latest.select(KEY, F.col("company_name").alias("_kept"), F.lit(True).alias("_known"))
+    return _file_steps(latest, records).where(F.col("kind") != "unchanged").join(kept, KEY, "left").select(
+        KEY,
+        F.col("file_id").alias("source_file_id"),
+        F.col("landed_at").alias("valid_from"),
+        F.when(F.col("_known"), F.col("_kept")).otherwise(F.col("_first_company")).alias("company_name"),
+        *UPDATED,
+    )
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """``versions`` with the instant at which the next one of the serial starts."""
     # A serial's versions: at most one per accepted file holding it.
     w = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc_nulls_first(), F.col("source_file_id").asc_nulls_first())
-    nxt = F.lead("valid_from").over(w)
-    return versions.withColumn("valid_to", nxt).select(
+    return versions.withColumn("valid_to", F.lead("valid_from").over(w)).select(
         KEY, "source_file_id", "valid_from", "valid_to", "company_name", *UPDATED,
         F.col("valid_to").isNull().alias("is_current"),
     )

@@ -20,7 +20,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +30,7 @@ from sparkload.functions import dates
 from sparkload.operators import hourly
 from sparkload.operators import tasklogs as tl
 from sparkload.plans import air_quality, run_history
+from sparkload.session import cut_lineage
 
 DAY = 86400
 
@@ -37,23 +38,22 @@ DAY = 86400
 def pm25_features(readings: DataFrame, targets: DataFrame) -> DataFrame:
     """Features for predicting PM2.5 at each (location_id, time) in ``targets``
     from readings at least 24 hours older."""
-    r = readings.select("location_id", "time", "pm2_5").withColumn("_t", dates.epoch_seconds(F.col("time")))
-    w = Window.partitionBy("location_id").orderBy("_t").rangeBetween(-(DAY - 1), 0)
-    hist = r.select(
-        "location_id",
-        (F.col("time") + F.expr("INTERVAL 24 HOURS")).alias("time"),
-        F.col("pm2_5").alias("lag24"),
-        F.avg("pm2_5").over(w).alias("mean24"),
-    )
-    station = readings.groupBy("location_id").agg(F.avg("pm2_5").alias("station_mean"))
+    past = readings.select("location_id", (F.col("time") + F.expr("INTERVAL 24 HOURS")).alias("time"), F.col("pm2_5").alias("_past"))
+    rows = targets.withColumn("_target", F.lit(True)).unionByName(past, allowMissingColumns=True)
+    station = Window.partitionBy("location_id").orderBy("_t")
+    mean = F.avg("_past")
     hour = F.hour("time") * (2 * math.pi / 24)
     return (
-        targets.join(hist, ["location_id", "time"], "left")
-        .join(station, "location_id", "left")
+        rows.withColumn("_t", dates.epoch_seconds(F.col("time")))
+        .withColumn("lag24", mean.over(station.rangeBetween(0, 0)))
+        .withColumn("mean24", mean.over(station.rangeBetween(-(DAY - 1), 0)))
+        .withColumn("station_mean", mean.over(station.rangeBetween(Window.unboundedPreceding, 0)))
+        .where("_target")
         .withColumn("lag24", F.coalesce("lag24", "mean24", "station_mean"))
         .withColumn("mean24", F.coalesce("mean24", "station_mean"))
         .withColumn("hour_sin", F.sin(hour))
         .withColumn("hour_cos", F.cos(hour))
+        .drop("_past", "_target", "_t")
     )
 
 
@@ -83,13 +83,18 @@ def forecast_pm25(readings: DataFrame, model, hours: int = 24) -> DataFrame:
             )
         ).alias("time"),
     )
-    feats = pm25_features(readings, grid).dropna(subset=FORECAST_FEATURES)
+    # All readings are older than the forecast hours; their mean stands in for a station
+    # whose readings are all less than a day old.
+    known = readings.groupBy("location_id").agg(F.avg("pm2_5").alias("_known"))
+    feats = pm25_features(readings, grid).join(known, "location_id")
+    feats = feats.withColumns({c: F.coalesce(c, "_known") for c in ("lag24", "mean24", "station_mean")})
+    feats = feats.dropna(subset=FORECAST_FEATURES)
     return model.transform(feats).select("location_id", "time", F.col("prediction").alias("pm2_5_forecast"))
 
 
 def aq_pm25_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next-24-hour PM2.5 forecast per station."""
-    readings = air_quality.readings(spark, base).select("location_id", "time", "pm2_5").persist()
+    readings = cut_lineage(air_quality.readings(spark, base).select("location_id", "time", "pm2_5"))
     model = fit_pm25_model(readings)
     return forecast_pm25(readings, model)
 
@@ -100,7 +105,7 @@ def station_profiles(readings: DataFrame) -> DataFrame:
 
 def location_pollution_clusters(spark: SparkSession, base: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Stations grouped by their mean pollutant profile."""
-    profiles = station_profiles(air_quality.readings(spark, base)).persist()
+    profiles = cut_lineage(station_profiles(air_quality.readings(spark, base)))
     n = profiles.count()
     cols = list(hourly.MEASURES)
     filled = [f"{c}_f" for c in cols]
@@ -115,6 +120,7 @@ def location_pollution_clusters(spark: SparkSession, base: str, k: int = 4, seed
 
 
 ATTEMPT_CATEGORIES = ["dag_id", "task_id"]
+HASHED_FEATURES = 1 << 16
 
 
 def attempt_features(atts: DataFrame) -> DataFrame:
@@ -133,16 +139,17 @@ def attempt_failure_model(spark: SparkSession, base: str, train_share: float = 0
 
     Attempts starting before the ``train_share`` quantile of start time train
     the model; the later ones are scored."""
-    feats = attempt_features(run_history.attempts(spark, base)).persist()
+    feats = cut_lineage(attempt_features(run_history.attempts(spark, base)))
     cutoff_s = feats.select(F.unix_seconds("start_ts").alias("s")).approxQuantile("s", [train_share], 0.001)[0]
     is_old = F.unix_seconds("start_ts") < F.lit(cutoff_s)
     train, new = feats.where(is_old), feats.where(~is_old)
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in ATTEMPT_CATEGORIES]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in ATTEMPT_CATEGORIES], outputCols=[f"{c}_v" for c in ATTEMPT_CATEGORIES], handleInvalid="keep")
-    hour_enc = OneHotEncoder(inputCols=["hour"], outputCols=["hour_v"], handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}_v" for c in ATTEMPT_CATEGORIES] + ["hour_v", "retry_number"], outputCol="features")
+    # Names are hashed, so that no list of all jobs and tasks is gathered.
+    hashed = FeatureHasher(
+        inputCols=[*ATTEMPT_CATEGORIES, "hour", "retry_number"], categoricalCols=["hour"],
+        outputCol="features", numFeatures=HASHED_FEATURES,
+    )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)
-    model = Pipeline(stages=[*idx, enc, hour_enc, asm, lr]).fit(train)
+    model = Pipeline(stages=[hashed, lr]).fit(train)
     scored = model.transform(new)
     return scored.select(
         *tl.IDENTITY, "status", vector_to_array("probability")[1].alias("p_fail")

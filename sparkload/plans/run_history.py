@@ -261,25 +261,35 @@ def flaky_tasks(spark: SparkSession, base: str) -> DataFrame:
 def concurrent_attempts_peak(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC hour, the largest number of attempts running at one instant.
 
-    Each attempt is split into the hours it overlaps, so an hour's work is
-    bounded by the attempts running in it. Within an hour, a sweep over start
-    (+1) and end (-1) events gives the running count; ends sort after starts
-    at the same instant because intervals are closed."""
+    Each attempt is split into the hours it overlaps. Its start adds one and its
+    end takes one away, after all starts of that instant because intervals are
+    closed. The running count is swept within each second first, so that a busy
+    hour spreads over many tasks; the seconds of an hour are then added up."""
     atts = attempts(spark, base).select("start_ts", "end_ts")
     first_hour = dates.utc_hour(F.col("start_ts"))
     last_hour = dates.utc_hour(F.col("end_ts"))
     hours = atts.withColumn("hour_start", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))))
     hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-    starts = hours.select("hour_start", F.greatest("start_ts", "hour_start").alias("t"), F.lit(0).alias("kind"), F.lit(1).alias("delta"))
-    ends = hours.where(F.col("end_ts") < hour_end).select(
-        "hour_start", F.col("end_ts").alias("t"), F.lit(1).alias("kind"), F.lit(-1).alias("delta")
+    start = F.struct(F.greatest("start_ts", "hour_start").alias("t"), F.lit(0).alias("kind"), F.lit(1).alias("delta"))
+    end = F.when(F.col("end_ts") < hour_end, F.struct(F.col("end_ts").alias("t"), F.lit(1).alias("kind"), F.lit(-1).alias("delta")))
+    events = (
+        hours.select("hour_start", F.inline(F.array_compact(F.array(start, end))))
+        .groupBy("hour_start", "t", "kind")
+        .agg(F.sum("delta").alias("delta"))
+        .withColumn("second", F.unix_seconds("t"))
     )
-    events = starts.unionByName(ends)
-    w = Window.partitionBy("hour_start").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    running = events.withColumn("active", F.sum("delta").over(w)).where(F.col("kind") == 0)
-    return running.groupBy("hour_start").agg(
+    within = Window.partitionBy("hour_start", "second").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    started = F.when(F.col("kind") == 0, F.struct(F.col("active"), (-F.unix_micros("t")).alias("_earliest"), "t"))
+    seconds = (
+        events.withColumn("active", F.sum("delta").over(within))
+        .groupBy("hour_start", "second")
+        .agg(F.sum("delta").alias("net"), F.max(started).alias("top"))
+    )
+    before = Window.partitionBy("hour_start").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    running = seconds.withColumn("active", F.coalesce(F.sum("net").over(before), F.lit(0)) + F.col("top.active"))
+    return running.where("top is not null").groupBy("hour_start").agg(
         F.max("active").cast("int").alias("peak"),
-        F.min_by("t", F.struct(-F.col("active"), F.col("t"))).alias("at_ts"),
+        F.min_by("top.t", F.struct(-F.col("active"), F.col("top.t"))).alias("at_ts"),
     )
 
 
@@ -361,10 +371,11 @@ def downstream_impact(spark: SparkSession, base: str) -> DataFrame:
     """Tasks downstream of a failed task that left no log in that run."""
     atts = attempts(spark, base)
     inst = tl.instances(atts)
-    failed = (
+    failed = cut_lineage(
         inst.where(F.col("final_status") != "ok").select("dag_id", "run_id", F.col("task_id").alias("failed_task")).distinct()
     )
-    closure = reachability(_edges(spark, base)).select(
+    sources = failed.select(F.col("dag_id").alias("graph"), F.col("failed_task").alias("src")).distinct()
+    closure = reachability(_edges(spark, base), sources).select(
         F.col("graph").alias("dag_id"), F.col("src").alias("failed_task"), F.col("dst").alias("blocked_task"), "depth"
     )
     logged = _logs(spark, base).select("file_path").distinct().select(*tl.path_identity(F.col("file_path")))
@@ -380,8 +391,8 @@ def dag_critical_path(spark: SparkSession, base: str) -> DataFrame:
     """Per run, the chain of dependent logged tasks with the largest total time.
 
     Dynamic programming over the job graph by iterated joins: ``best(t)`` is
-    the heaviest path ending at ``t``; each round extends the paths ending at
-    upstream tasks by one edge. For equal sums the lexicographically smallest
+    the heaviest path ending at ``t``; each round extends the paths that the
+    last one changed by one edge. For equal sums the lexicographically smallest
     task list wins, which per-node minima preserve because no path to a node
     can be a proper prefix of another path to the same node."""
     atts = attempts(spark, base)
@@ -398,9 +409,10 @@ def dag_critical_path(spark: SparkSession, base: str) -> DataFrame:
             F.min_by(F.struct("total", "path"), F.struct(-F.col("total"), F.col("path"))).alias("_b")
         ).select("dag_id", "run_id", "task_id", "_b.total", "_b.path")
 
+    changed = best
     while True:
         ext = (
-            best.withColumnRenamed("task_id", "up")
+            changed.withColumnRenamed("task_id", "up")
             .join(edges, ["dag_id", "up"])
             .join(times, ["dag_id", "run_id", "task_id"])
             .where(~F.array_contains("path", F.col("task_id")))
@@ -413,14 +425,13 @@ def dag_critical_path(spark: SparkSession, base: str) -> DataFrame:
             )
         )
         new = cut_lineage(pick(best.unionByName(ext)))
-        changed = (
+        changed = cut_lineage(
             new.join(best.select("dag_id", "run_id", "task_id", F.col("path").alias("_old")), ["dag_id", "run_id", "task_id"])
             .where(F.col("path") != F.col("_old"))
-            .limit(1)
-            .count()
+            .drop("_old")
         )
         best = new
-        if changed == 0:
+        if changed.isEmpty():
             break
     per_run = best.groupBy("dag_id", "run_id").agg(
         F.min_by(F.struct("total", "path"), F.struct(-F.col("total"), F.col("path"))).alias("_b")

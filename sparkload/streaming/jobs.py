@@ -22,18 +22,19 @@ from sparkload.operators import hourly
 from sparkload.operators import orders as order_ops
 from sparkload.operators import tasklogs as tl
 from sparkload.plans import employees as emp
-from sparkload.session import fresh_dir
-from sparkload.streaming.versioned import VersionedTable, upsert_rows
+from sparkload.session import cut_lineage, fresh_dir
+from sparkload.streaming.versioned import VersionedTable
 
 
 def table_stream(
     spark: SparkSession, folder: str, schema, name: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files in ``folder`` (only ``{name}.parquet`` when a
-    name is given) with a fixed schema."""
+    """Stream the Parquet files in ``folder`` (only the table ``{name}.parquet``
+    when a name is given) with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        # Given as a pattern, a table may be one file or a folder of files.
+        folder = f"{folder}/{name}[.]parquet"
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -52,12 +53,10 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None
         raise query.exception()
 
 
-def _keyed_sink(table: VersionedTable, key: list[str], checkpoint: str):
+def _keyed_sink(table: VersionedTable, checkpoint: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.claim(checkpoint)
-        if table.committed(batch_id):
-            return
-        table.publish(upsert_rows(table.read(), batch, key), batch_id)
+        table.publish(batch, batch_id)
 
     return sink
 
@@ -71,14 +70,14 @@ def run_order_totals(docs: DataFrame, table: VersionedTable, checkpoint: str) ->
         F.sum("n_orders").cast("bigint").alias("n_orders"),
         money.exact_sum("total_exact").alias("total_exact"),
     )
-    _run(totals, _keyed_sink(table, ["customer_id"], checkpoint), checkpoint)
+    _run(totals, _keyed_sink(table, checkpoint), checkpoint)
 
 
 def order_stream_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-customer order totals maintained from the order documents stream."""
     work = fresh_dir(spark, "order_stream_totals")
     schema = spark.read.parquet(f"{base}/order_docs.parquet").schema
-    table = VersionedTable(spark, f"{work}/totals")
+    table = VersionedTable(spark, f"{work}/totals", ["customer_id"])
     run_order_totals(table_stream(spark, base, schema, "order_docs"), table, f"{work}/checkpoint")
     return totals_view(table)
 
@@ -98,14 +97,14 @@ def run_latest_readings(replies: DataFrame, table: VersionedTable, checkpoint: s
     latest = rows.groupBy("location_id", "time").agg(F.max_by(value, order).alias("_v")).select(
         "location_id", "time", "_v.request_id", *[f"_v.{m}" for m in hourly.MEASURES]
     )
-    _run(latest, _keyed_sink(table, ["location_id", "time"], checkpoint), checkpoint)
+    _run(latest, _keyed_sink(table, checkpoint), checkpoint)
 
 
 def aq_stream_latest_readings(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading per station and hour, kept from the replies stream."""
     work = fresh_dir(spark, "aq_stream_latest_readings")
     schema = spark.read.parquet(f"{base}/aq_responses.parquet").schema
-    table = VersionedTable(spark, f"{work}/readings")
+    table = VersionedTable(spark, f"{work}/readings", ["location_id", "time"])
     run_latest_readings(table_stream(spark, base, schema, "aq_responses"), table, f"{work}/checkpoint")
     return table.read()
 
@@ -123,14 +122,14 @@ def run_log_errors(logs: DataFrame, table: VersionedTable, checkpoint: str) -> N
         F.count(F.when(F.col("level") == "error", 1)).alias("n_errors"),
         F.count(F.when(F.col("level") == "critical", 1)).alias("n_critical"),
     )
-    _run(counts, _keyed_sink(table, ["dag_id", "hour_start"], checkpoint), checkpoint)
+    _run(counts, _keyed_sink(table, checkpoint), checkpoint)
 
 
 def log_stream_errors(spark: SparkSession, base: str) -> DataFrame:
     """Error counts per job and hour from the task log stream."""
     work = fresh_dir(spark, "log_stream_errors")
     schema = spark.read.parquet(f"{base}/task_logs.parquet").schema
-    table = VersionedTable(spark, f"{work}/errors")
+    table = VersionedTable(spark, f"{work}/errors", ["dag_id", "hour_start"])
     run_log_errors(table_stream(spark, base, schema, "task_logs"), table, f"{work}/checkpoint")
     return table.read()
 
@@ -176,27 +175,24 @@ def run_employee_upsert(
     """Apply each micro-batch of landed exports to the keyed table.
 
     The per-serial summary is the job's state; each batch merges its accepted
-    files into it and publishes a new target version. A replayed batch finds
-    its version committed and does nothing."""
+    files into it and publishes the serials that they hold. A replayed batch
+    finds its version committed and does nothing."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         target.claim(checkpoint)
         if target.committed(batch_id):
             return
-        accepted = emp.accepted_records(batch)
-        merged = _merge_per_key(state.read(), _batch_summary(accepted))
-        state.publish(merged, batch_id)
-        target.publish(target_from_summary(employees, state.read()), batch_id)
+        summary = cut_lineage(_batch_summary(emp.accepted_records(batch)))
+        known = state.read(batch_id)
+        if known is not None:
+            known = known.join(summary, emp.KEY, "left_semi")
+        state.publish(_merge_per_key(known, summary), batch_id)
+        merged, base = state.version(batch_id), employees
+        if target.read(batch_id) is not None:
+            base = base.join(merged, emp.KEY, "left_semi")
+        target.publish(target_from_summary(base, merged), batch_id)
 
-    query = (
-        files.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    _run(files, sink, checkpoint, "append")
 
 
 def employee_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -204,10 +200,60 @@ def employee_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     work = fresh_dir(spark, "employee_stream_upsert")
     employees = spark.read.parquet(f"{base}/employees.parquet")
     schema = spark.read.parquet(f"{base}/employee_files.parquet").schema
-    state = VersionedTable(spark, f"{work}/state")
-    target = VersionedTable(spark, f"{work}/target")
+    state = VersionedTable(spark, f"{work}/state", [emp.KEY])
+    target = VersionedTable(spark, f"{work}/target", [emp.KEY])
     run_employee_upsert(
         spark, employees, table_stream(spark, base, schema, "employee_files"), state, target, f"{work}/checkpoint"
     )
     out = target.read()
     return out if out is not None else employees.select(*[c for c, _ in emp.COLUMNS])
+
+
+class LateExport(ValueError):
+    """An export that landed before others that the history already holds."""
+
+
+def run_employee_history(
+    employees: DataFrame, files: DataFrame, history: VersionedTable, landed: VersionedTable, checkpoint: str
+) -> None:
+    """Append the versions that newly landed exports start to ``history``.
+
+    The first batch also writes the employee table as first versions. Stored
+    versions are only read for the serials of a batch and never rewritten.
+    ``landed`` keeps how far landing has come; an export that landed earlier
+    raises ``LateExport``, as it would change versions in the past."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        history.claim(checkpoint)
+        if history.committed(batch_id):
+            return
+        accepted = cut_lineage(emp.accepted_records(batch))
+        order = F.struct(*emp.APPLY_ORDER)
+        first, last = accepted.agg(F.min(order), F.max(order)).head()
+        known, reached = history.read(batch_id), landed.read(batch_id)
+        if first is not None:
+            before = reached.head() if reached is not None else None
+            if before is not None and tuple(first) < tuple(before):
+                raise LateExport(f"file {first[1]} landed at {first[0]}, before file {before[1]} at {before[0]}")
+            landed.publish(accepted.agg(F.max(order).alias("_last")).select("_last.*"), batch_id)
+        if known is None:
+            start = emp.first_versions(employees)
+            history.publish(start.unionByName(emp.new_versions(start, accepted)), batch_id)
+        else:
+            history.publish(emp.new_versions(known, accepted), batch_id)
+
+    _run(files, sink, checkpoint, "append")
+
+
+def employee_history(spark: SparkSession, base: str) -> DataFrame:
+    """Version history of each employee record with validity intervals."""
+    work = fresh_dir(spark, "employee_history")
+    employees = spark.read.parquet(f"{base}/employees.parquet")
+    schema = spark.read.parquet(f"{base}/employee_files.parquet").schema
+    history = VersionedTable(spark, f"{work}/history", [emp.KEY, "source_file_id"])
+    landed = VersionedTable(spark, f"{work}/landed")
+    run_employee_history(
+        employees, table_stream(spark, base, schema, "employee_files"), history, landed, f"{work}/checkpoint"
+    )
+    stored = history.read()
+    return emp.with_validity(emp.first_versions(employees) if stored is None else stored)

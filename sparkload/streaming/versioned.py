@@ -1,52 +1,81 @@
 """A keyed table published in versions, for idempotent streaming sinks.
 
-Each micro-batch writes a complete new version to ``{root}/v=<batch_id>`` and
-then writes a commit marker. Readers take the newest committed version, so a
-half-written version is never seen. ``foreachBatch`` may run a batch again
-after a failure; a batch whose version is already committed is skipped, which
-makes replays change nothing.
+Each micro-batch writes the rows that it changes to ``{root}/v=<batch_id>`` and
+then a commit marker. Readers take the newest row of each key from the committed
+versions, so a half-written version is never seen. From time to time a version
+holds the whole table, and readers start from the last such one; older versions
+may then be deleted. ``foreachBatch`` may run a batch again after a failure; a
+batch whose version is already committed is skipped, which makes replays change
+nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkload.sources.files import path_exists
 
+# After so many versions of changed rows, one holds the whole table.
+MOST_PARTS = 16
+
 
 class ForeignCheckpoint(RuntimeError):
     """A stream writes to a table that another checkpoint has filled."""
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """A table with one row for each ``key``. Without a key, each version is the
+    whole table."""
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = list(key)
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _marker(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:012d}"
+    def _marker(self, version: int, whole: bool) -> str:
+        return f"{self.root}/_commits/{version:012d}" + ("" if whole else ".part")
 
     def committed(self, version: int) -> bool:
-        return path_exists(self.spark, self._marker(version))
+        return any(path_exists(self.spark, self._marker(version, whole)) for whole in (True, False))
 
-    def latest_version(self) -> int | None:
+    def _parts(self, before: int | None = None) -> list[int]:
+        """The versions that make up the table, from old to new."""
         jvm, fs = self._fs()
         commits = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
         if not fs.exists(commits):
-            return None
-        names = [s.getPath().getName() for s in fs.listStatus(commits)]
-        return max((int(n) for n in names if n.isdigit()), default=None)
-
-    def read(self) -> DataFrame | None:
-        v = self.latest_version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+            return []
+        names = (s.getPath().getName() for s in fs.listStatus(commits))
+        found = sorted((int(number), kind) for number, _, kind in (n.partition(".") for n in names) if number.isdigit())
+        found = [f for f in found if before is None or f[0] < before]
+        start = max((i for i, (_, kind) in enumerate(found) if not kind), default=0)
+        return [number for number, _ in found[start:]]
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        """The last row of each key in tables given from old to new."""
+        if len(parts) == 1:
+            return parts[0]
+        rows = reduce(DataFrame.unionByName, [p.withColumn("_part", F.lit(i)) for i, p in enumerate(parts)])
+        values = F.struct(*[c for c in parts[0].columns if c not in self.key])
+        newest = rows.groupBy(*self.key).agg(F.max_by(values, "_part").alias("_row"))
+        return newest.select(*[c if c in self.key else f"_row.{c}" for c in parts[0].columns])
+
+    def version(self, number: int) -> DataFrame:
+        """The rows that one version holds."""
+        return self.spark.read.parquet(f"{self.root}/v={number}")
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The table, or as it was before a version; None without any."""
+        parts = self._parts(before)
+        return self._newest([self.version(n) for n in parts]) if parts else None
 
     def claim(self, checkpoint: str) -> None:
         """Tie the table to the stream of ``checkpoint``, or check that it is.
@@ -61,19 +90,15 @@ class VersionedTable:
         elif known[0] != stream:
             raise ForeignCheckpoint(f"{self.root} was filled from another checkpoint than {checkpoint}; use a new folder")
 
-    def publish(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and commit it, unless already committed."""
+    def publish(self, rows: DataFrame, version: int) -> None:
+        """Replace or add ``rows`` by key as ``version``, unless already committed."""
         if self.committed(version):
             return
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        parts = self._parts(version) if self.key else []
+        whole = len(parts) in (0, MOST_PARTS)
+        if whole:
+            rows = self._newest([*map(self.version, parts), rows])
+        rows.write.mode("overwrite").parquet(f"{self.root}/v={version}")
         jvm, fs = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(self._marker(version)), True)
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(self._marker(version, whole)), True)
         out.close()
-
-
-def upsert_rows(current: DataFrame | None, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the rows of ``current`` whose key is in ``updates`` and add the
-    new keys. The join is on the key only, so each side is shuffled once."""
-    if current is None:
-        return updates
-    return current.join(updates.select(*key), list(key), "left_anti").unionByName(updates)

@@ -9,7 +9,7 @@ from sparkload.plans import employees as emp
 from sparkload.plans import orders as plans
 from sparkload.session import fresh_dir
 from sparkload.streaming import jobs
-from sparkload.streaming.versioned import VersionedTable
+from sparkload.streaming.versioned import MOST_PARTS, VersionedTable
 
 
 def _split(table_path, folder, parts, sort_by=None):
@@ -24,13 +24,18 @@ def _split(table_path, folder, parts, sort_by=None):
     for i in range(parts):
         chunk = t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         paths.append(os.path.join(folder, f"part-{i:03d}.parquet"))
-        pq.write_table(chunk, paths[-1] + ".tmp")
+        pq.write_table(chunk, _hidden(paths[-1]))
     return paths
 
 
+def _hidden(path):
+    """Where a file waits; streams skip names that begin with a dot."""
+    return os.path.join(os.path.dirname(path), "." + os.path.basename(path))
+
+
 def _arrive(paths):
     for p in paths:
-        os.rename(p + ".tmp", p)
+        os.rename(_hidden(p), p)
 
 
 def test_order_stream_restart(spark, sf001):
@@ -38,7 +43,7 @@ def test_order_stream_restart(spark, sf001):
     src = f"{work}/src"
     paths = _split(f"{sf001}/order_docs.parquet", src, 4)
     schema = spark.read.parquet(f"{sf001}/order_docs.parquet").schema
-    table = VersionedTable(spark, f"{work}/totals")
+    table = VersionedTable(spark, f"{work}/totals", ["customer_id"])
     _arrive(paths[:2])
     jobs.run_order_totals(jobs.table_stream(spark, src, schema, max_files_per_trigger=1), table, f"{work}/cp")
     _arrive(paths[2:])
@@ -57,8 +62,8 @@ def test_employee_stream_restart(spark, sf001):
     paths = _split(f"{sf001}/employee_files.parquet", src, 3, sort_by=["landed_at", "file_id"])
     schema = spark.read.parquet(f"{sf001}/employee_files.parquet").schema
     employees = spark.read.parquet(f"{sf001}/employees.parquet")
-    state = VersionedTable(spark, f"{work}/state")
-    target = VersionedTable(spark, f"{work}/target")
+    state = VersionedTable(spark, f"{work}/state", [emp.KEY])
+    target = VersionedTable(spark, f"{work}/target", [emp.KEY])
     for group in (paths[:1], paths[1:]):
         _arrive(group)
         stream = jobs.table_stream(spark, src, schema, max_files_per_trigger=1)
@@ -76,3 +81,55 @@ def test_replayed_batch_changes_nothing(spark):
     table.publish(a, 0)
     table.publish(b, 0)
     assert [tuple(r) for r in table.read().collect()] == [(1, "x")]
+
+
+def _first_versions(base):
+    """The stored employees as the first version of each serial."""
+    versions = {}
+    for r in pq.read_table(f"{base}/employees.parquet").to_pylist():
+        versions[r["serial_number"]] = [
+            (None, None, r["company_name"], r["employee_markme"], r["description"], r["leave_days"])
+        ]
+    return versions
+
+
+def test_history_grows_as_files_land(spark, sf001):
+    work = fresh_dir(spark, "history-test")
+    src = f"{work}/src"
+    paths = _split(f"{sf001}/employee_files.parquet", src, 3, sort_by=["landed_at", "file_id"])
+    schema = spark.read.parquet(f"{sf001}/employee_files.parquet").schema
+    employees = spark.read.parquet(f"{sf001}/employees.parquet")
+    history = VersionedTable(spark, f"{work}/history", [emp.KEY, "source_file_id"])
+    landed = VersionedTable(spark, f"{work}/landed")
+    for path in paths:
+        _arrive([path])
+        jobs.run_employee_history(employees, jobs.table_stream(spark, src, schema), history, landed, f"{work}/cp")
+    # The second and third batch add rows and rewrite none.
+    assert history.version(1).where("source_file_id is null").isEmpty()
+
+    exp = _first_versions(sf001)
+    accepted = emp.accepted_records(spark.read.parquet(f"{sf001}/employee_files.parquet")).collect()
+    for r in sorted(accepted, key=lambda r: (r.landed_at, r.file_id)):
+        own = exp.setdefault(r.serial_number, [])
+        values = (r.employee_markme, r.description, r.leave_days)
+        if not own or own[-1][3:] != values:
+            own.append((r.file_id, r.landed_at, own[0][2] if own else r.company_name, *values))
+    want = {
+        (serial, v[0], v[1], after[1] if after else None, *v[2:], after is None)
+        for serial, own in exp.items()
+        for v, after in zip(own, [*own[1:], None])
+    }
+    assert {tuple(r) for r in emp.with_validity(history.read()).collect()} == want
+    assert {tuple(r) for r in jobs.employee_history(spark, sf001).collect()} == want
+
+
+def test_changed_rows_are_merged_and_compacted(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "parts-test"), ["k"])
+    exp = {}
+    for i in range(MOST_PARTS + 3):
+        rows = {i % 5: f"v{i}", None: f"n{i}"}
+        exp |= rows
+        table.publish(spark.createDataFrame([*rows.items()], "k int, v string"), i)
+        assert dict(map(tuple, table.read().collect())) == exp
+    assert table.version(1).count() == 2 and table.version(MOST_PARTS).count() == 6
+    assert table.read(before=1).count() == 2 and table.read(before=0) is None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkload.functions import jsontext
 from sparkload.operators import graph, orders, tasklogs
 from sparkload.operators.csvtext import INT_PATTERN, split_records
-from sparkload.plans import employees
+from sparkload.streaming import jobs
 
 
 EXACT = Context(prec=80)
@@ -73,6 +73,6 @@ def test_history_keeps_a_missing_company(spark, tmp_path):
         [(5, "u", now, now, 200, body)],
         "file_id long, url string, fetched_at timestamp, landed_at timestamp, status int, body string",
     ).write.parquet(f"{tmp_path}/employee_files.parquet")
-    rows = employees.employee_history(spark, str(tmp_path)).collect()
+    rows = jobs.employee_history(spark, str(tmp_path)).collect()
     found = {(r.serial_number, r.source_file_id): (r.company_name, r.is_current) for r in rows}
     assert found == {(1, None): (None, False), (1, 5): (None, True), (7, 5): ("Own Co", True)}
