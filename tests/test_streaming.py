@@ -2,8 +2,10 @@
 stop and restart neither loses nor repeats input."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from sparkload.plans import employees as emp
 from sparkload.plans import orders as plans
@@ -104,6 +106,11 @@ def test_history_grows_as_files_land(spark, sf001):
     for path in paths:
         _arrive([path])
         jobs.run_employee_history(employees, jobs.table_stream(spark, src, schema), history, landed, f"{work}/cp")
+    # An export that landed before the others is refused.
+    shutil.copy(paths[0], f"{src}/late.parquet")
+    with pytest.raises(Exception) as failure:
+        jobs.run_employee_history(employees, jobs.table_stream(spark, src, schema), history, landed, f"{work}/cp")
+    assert jobs.LateExport.__name__ in str(failure.value)
     # The second and third batch add rows and rewrite none.
     assert history.version(1).where("source_file_id is null").isEmpty()
 
