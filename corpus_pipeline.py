@@ -16,6 +16,10 @@ from sparkload.llm import line_runs, packing, quality_rules, shingle_join
 from sparkload.llm.columns import stored
 from sparkload.session import read_table
 
+# Documents are near copies if they share this percentage of their shingles of so many words.
+COPY_PERCENT = 80
+COPY_WORDS = 5
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs certified on the labels."""
@@ -30,7 +34,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return shingle_join.keep_one_of_each(docs)
+    return shingle_join.keep_one_of_each(docs, percent=COPY_PERCENT, size=COPY_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
