@@ -7,6 +7,10 @@ must then show, by an exact binomial bound, that the rule rejects no more than
 a stated share of good documents. The error probability is divided by the
 number of rules and strata, so that all guarantees hold together. A rule
 without a guarantee rejects nothing in that stratum.
+
+Below some number of labels no cutoff can be proved, however good it is. The
+strata with fewer are therefore taken as one: they share their cutoffs, and the
+guarantee is about the good documents of all of them together.
 """
 
 from __future__ import annotations
@@ -95,6 +99,11 @@ def chance_of_at_most(k: int, n: int, p: float) -> float:
     return float(min(1.0, np.exp(logs - logs.max()).sum() * math.exp(logs.max())))
 
 
+def fewest_trials(limit: float, error: float) -> int:
+    """How many good documents it takes to prove a cutoff that rejects none of them."""
+    return math.ceil(math.log(error) / math.log1p(-limit))
+
+
 def certified_cutoff(counts: pd.DataFrame, limit: float, error: float) -> int | None:
     """The cutoff of one rule in one stratum, or None without a guarantee.
 
@@ -129,7 +138,9 @@ def fit_cutoffs(
     """Certified cutoffs ``(stratum, rule, cutoff)`` from all labelled documents.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); null and contradictory
-    labels are not used. A null stratum is one of its own."""
+    labels are not used. A null stratum is one of its own. Strata with too few
+    labels for any guarantee are fitted together and get the same cutoffs;
+    those without labels get none."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(
         F.min("quality").alias("_low"), F.max("quality").alias("_high")
     ).where("_low = _high")
@@ -145,15 +156,34 @@ def fit_cutoffs(
         .agg(F.count("*").alias("n"))
     )
     counts = stored(counts, "rule_counts")
-    tests = max(1, counts.select("stratum", "rule").distinct().count())
+    proving = F.col("good") & F.col("holdout")
+    strata = stored(
+        counts.groupBy("stratum").agg((F.sum(F.when(proving, F.col("n")).otherwise(0)) / len(RULES)).alias("trials")),
+        "strata",
+    )
+    number = max(1, strata.count())
+    few = F.col("trials") < fewest_trials(limit, error / (number * len(RULES)))
+    strata = strata.select("stratum", few.alias("few"), F.when(~few, F.col("stratum")).alias("own"))
+    tests = len(RULES) * min(number, strata.where("not few").count() + 1)
 
     def certify(key, group):
         cutoff = certified_cutoff(group, limit, error / tests)
-        return pd.DataFrame({"stratum": [key[0]], "rule": [key[1]], "cutoff": [cutoff]}).dropna(subset=["cutoff"])
+        found = pd.DataFrame({"few": [key[0]], "own": [key[1]], "rule": [key[2]], "cutoff": [cutoff]})
+        return found.dropna(subset=["cutoff"])
 
     # A group has at most 4 * (STEPS + 1) rows.
     kind = counts.schema["stratum"].dataType.simpleString()
-    return counts.groupBy("stratum", "rule").applyInPandas(certify, f"stratum {kind}, rule string, cutoff int")
+    cutoffs = (
+        counts.withColumnRenamed("stratum", "_stratum")
+        .join(strata, F.col("_stratum").eqNullSafe(F.col("stratum")))
+        .groupBy("few", "own", "rule", "step", "good", "holdout").agg(F.sum("n").alias("n"))
+        .groupBy("few", "own", "rule")
+        .applyInPandas(certify, f"few boolean, own {kind}, rule string, cutoff int")
+    )
+    shared = cutoffs.where("few").select("rule", "cutoff")  # a row for each rule at most
+    return cutoffs.where("not few").select(F.col("own").alias("stratum"), "rule", "cutoff").unionByName(
+        strata.where("few").select("stratum").crossJoin(F.broadcast(shared))
+    )
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -40,6 +40,23 @@ def test_rules_reject_bad_documents_only_with_enough_labels(spark):
     assert quality_rules.keep_good_documents(docs.where("false"), known).count() == 0
 
 
+def test_strata_with_few_labels_are_proved_together(spark):
+    rows = []
+    for n in range(5000):
+        # Two small languages of 700 good documents each; neither has enough to prove a cutoff.
+        lang = "en" if n >= 1600 else "de" if n % 2 else "fr"
+        good = n % 16 > 1
+        rows.append((n, lang, " ".join(f"w{n * 7 + i}" + ("" if good else "###") for i in range(60)), int(good)))
+    rows += [(6000, "xx", rows[0][2], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, quality int")
+    measured = quality_rules.measure(docs).drop("text", "quality").localCheckpoint()
+    found = quality_rules.fit_cutoffs(measured, docs.select("doc_id", "quality")).collect()
+    cutoffs = {r.stratum: r.cutoff for r in found if r.rule == "symbols"}
+    assert {*cutoffs} == {"de", "en", "fr"} and cutoffs["de"] == cutoffs["fr"]
+    kept = {r.doc_id for r in quality_rules.keep_good_documents(docs.drop("quality"), docs.select("doc_id", "quality")).collect()}
+    assert kept == {r[0] for r in rows if r[3] != 0}
+
+
 def test_license_blocks(spark):
     notice = license_scan.NOTICES["mit"][1]
     changed = notice.replace("hereby ", "").replace("free of charge", "free, of any charge")
