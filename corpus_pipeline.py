@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, as a table with the
-columns of ``documents``, and writes what it keeps; the last one gives every
-piece of text its place in a training sequence.
+columns of ``documents``, and writes what it keeps; the last one gives the
+tokens of every piece of text and their place in a training sequence.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The tokens of every piece of every document, with their place in the training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     return packing.pack_texts(docs.select("doc_id", "text"), tokenizer)
 

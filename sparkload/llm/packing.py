@@ -293,10 +293,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences,
     with a checksum of its ids."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
 def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Tokenize and pack documents; pieces carry a checksum instead of their ids."""
-    pieces = token_pieces(docs, tokenizer)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    """Tokenize and pack documents: every piece with its ids and its place."""
+    return pack(token_pieces(docs, tokenizer))

@@ -1,7 +1,11 @@
 """Stages of the corpus pipeline on small rows made up for the tests."""
 
+import os
+
+import numpy as np
+
 import corpus_pipeline
-from sparkload.llm import shingle_join
+from sparkload.llm import packing, shingle_join
 
 
 def similarity(a, b, size):
@@ -18,3 +22,17 @@ def test_near_copies_go_from_four_fifths_of_five_word_shingles(spark):
     docs = spark.createDataFrame([(1, text), (2, copy), (3, apart)], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == [1, 3]
+
+
+def test_packed_sequences_hold_the_tokens_of_every_text(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], f"{packing.TOKENIZER}.json"))
+    texts = {1: "a short text", 2: "in the end " * 1500, 3: "", 4: "another short text"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {n: [] for n in texts}
+    for row in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: r.start):
+        tokens = np.frombuffer(row.tokens, "<u4").tolist()
+        assert len(tokens) == row.length and row.offset + row.length <= packing.SEQUENCE_TOKENS
+        found[row.doc_id] += tokens
+    assert found == {n: [*library.encode(t, add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for n, t in texts.items()}
