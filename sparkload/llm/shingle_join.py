@@ -333,15 +333,10 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int, size: int) -> D
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
-def join_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row of ``docs``.
-
-    Documents are linked if their sets of ``size``-word shingles have a Jaccard
-    similarity of at least ``percent`` / 100; shorter texts have one shingle of
-    all their words. ``component_id`` is the smallest doc_id that links lead
-    to. Null texts and texts without words have no shingles and no links. A row
-    without doc_id takes part and gets the component of its group, if that has
-    any id. Sets are told apart by 64-bit hashes; similarity is exact."""
+def group_documents(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """``join_documents`` with the ``text_key`` of each row and its ``group``, which
+    is null for texts without words. Groups may have the same component_id if
+    different texts have the same doc_id."""
     sets = stored(
         describe_sets(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), size).drop("text"), "sets"
     )
@@ -351,17 +346,51 @@ def join_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int =
     )
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(least, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", "group"
     )
 
 
+def join_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for each row of ``docs``.
+
+    Documents are linked if their sets of ``size``-word shingles have a Jaccard
+    similarity of at least ``percent`` / 100; shorter texts have one shingle of
+    all their words. ``component_id`` is the smallest doc_id that links lead
+    to. Null texts and texts without words have no shingles and no links. A row
+    without doc_id takes part and gets the component of its group, if that has
+    any id. Sets are told apart by 64-bit hashes; similarity is exact."""
+    return group_documents(docs, percent, size).select("doc_id", "n_shingles", "component_id")
+
+
 def joined_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return join_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group of near
-    copies. Rows without doc_id stay."""
-    copies = join_documents(docs.select("doc_id", "text"), percent, size).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without near copies: of each group one row stays, of
+    those with the smallest doc_id. Rows without doc_id and texts without words
+    stay. A doc_id may stand for several texts; each is judged on its own."""
+    rows = stored(
+        group_documents(docs.select("doc_id", "text"), percent, size)
+        .where("doc_id is not null and group is not null")
+        .select("doc_id", "text_key", "group", "component_id"),
+        "grouped",
+    )
+    # Groups with several rows of the smallest doc_id: one of their texts stays, once.
+    several = stored(
+        rows.where("doc_id = component_id").groupBy("group", "doc_id")
+        .agg(F.min("text_key").alias("text_key"), F.count("*").alias("n")).where("n > 1").drop("n"),
+        "repeated",
+    )
+    copies = rows.where("doc_id <> component_id").select("doc_id", "text_key").unionByName(
+        rows.where("doc_id = component_id").join(several.select("group"), "group", "left_semi").select("doc_id", "text_key")
+    )
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        return keyed.join(keys, (F.col("doc_id") == F.col("_id")) & (F.col("_text_key") == F.col("_key")), how)
+
+    once = among(several, "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return among(copies.distinct(), "left_anti").unionByName(once).select(*docs.columns)

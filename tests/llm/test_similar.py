@@ -77,10 +77,23 @@ def test_one_copy_stays_and_rows_without_id(spark):
     text = " ".join(f"w{n}" for n in range(100))
     rows = [(5, text, "x"), (2, text + " end", "y"), (None, text, "z"), (9, "another text", None), (9, "another text", None)]
     kept = shingle_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, set_id string"))
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 9, 9]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 9]
     assert shingle_join.join_documents(kept.where("false")).count() == 0
 
 
+def test_one_row_stays_when_ids_repeat(spark):
+    texts = [" ".join(f"{name}{n}" for n in range(100)) for name in "abcd"]
+    rows = [
+        (1, texts[0]), (1, texts[0]), (1, texts[0] + " end"),  # one group with one id
+        (2, texts[0]), (2, texts[1]),  # a copy and a text of its own
+        (3, texts[2]), (3, texts[3]), (4, texts[3]),  # two groups with the same smallest id
+        (5, None), (5, None),
+    ]
+    kept = shingle_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    found = sorted((r.doc_id, (r.text or "")[:1]) for r in kept.collect())
+    assert found == [(1, "a"), (2, "b"), (3, "c"), (3, "d"), (5, ""), (5, "")]
+
+
 @pytest.mark.parametrize("sent", [-1, 1000])
 def test_common_lines_go_from_every_document(spark, sent):
     rng = random.Random(9)
