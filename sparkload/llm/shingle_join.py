@@ -3,12 +3,12 @@
 The join treats small and large shingle sets differently. Two small sets that
 are similar enough have a subset of a fixed size in common, so each lists its
 subsets of the sizes that its possible partners call for. That number explodes
-with the size of the set, so large sets are found by inverted lists. Their
-shingles are dealt into parts by hash; as similar sets differ in few shingles,
-some part must be the same in both, and the lists are kept by whole parts. A
-passage that many documents quote does not make their parts equal, so lists
-stay short where lists of single shingles would not. The boundary is the size
-from which listing subsets would cost more than the lists.
+with the size of the set, so large sets are found by inverted lists of shingles.
+Similar sets differ in few shingles, so it is enough to list the first ones of
+each set in an order that all share, as many as may differ and one more. Shingles
+that are common among a sample of the documents come last in that order, which
+keeps the lists short: a set that lacks a partner mostly lists what only it has.
+The boundary is the size from which listing subsets would cost more than the lists.
 
 Documents that meet are compared on their texts. Within a group of copies each
 is compared with one pivot first, and only what this leaves apart is compared
@@ -18,7 +18,6 @@ in full, so that a group costs about as many comparisons as it has members.
 from __future__ import annotations
 
 import math
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -28,14 +27,15 @@ from pyspark.sql import functions as F
 
 from sparkload.llm.columns import Codes, add_columns, as_bytes, byte_slices, lists, stored
 from sparkload.llm.components import components
+from sparkload.llm.key_filter import KeyFilter
 from sparkload.session import read_table
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 # An entry of an inverted list costs this many subsets, as the list must be read too.
 LIST_COST = 8
-# Each size class of large sets reaches up to this many times its smallest size.
-CLASS_RATIO = 1.6
+# Shingles count as common if one text in so many has at least two different texts with them.
+COMMON_SAMPLE = 8
 SKETCH_LONGS = 8
 MOST_WORDS = 1_000_000
 # Up to this many text keys are sent to all tasks to find their texts; more are joined.
@@ -72,9 +72,8 @@ class Similarity:
             raise ValueError("percent must be above 50 and at most 100")
         self.percent = percent
         self.small = 0
-        while self.subsets(self.small + 1) <= LIST_COST * self.parts_of_class(self.small + 1, self.small + 1)[0]:
+        while self.subsets(self.small + 1) <= LIST_COST * len(self.reaches(self.small + 1)):
             self.small += 1
-        self.classes = cache(self._classes)
 
     def shared(self, a: int, b: int) -> int:
         """The fewest elements that similar sets of sizes a and b share."""
@@ -90,48 +89,26 @@ class Similarity:
     def subsets(self, n: int) -> int:
         return sum(math.comb(n, size) for size in self.subset_sizes(n, 2 * n))
 
-    def parts_of_class(self, low: int, high: int) -> tuple[int, int]:
-        """(parts, parts sure to be equal) for similar sets of which the larger has
-        ``low`` to ``high`` elements. Enough parts that few sets have too many empty ones."""
-        differences = (100 - self.percent) * 2 * high // (100 + self.percent)
-        least = self.percent * low / 100
-        parts = differences + 1
-        while parts - differences <= (empty := parts * math.exp(-least / parts)) + 2 * math.sqrt(empty):
-            if parts > 4 * high:
-                break
-            parts += 1
-        return parts, parts - differences
-
-    def _classes(self, n: int) -> list[tuple[int, int, int]]:
-        """(class, parts, equal parts) of each size class in which a set of size n is listed."""
-        found, low, number = [], self.small + 1, 0
-        while self.percent * low <= 100 * n:
-            high = max(low, math.ceil(low * CLASS_RATIO) - 1)
-            if n <= high:
-                found.append((number, *self.parts_of_class(low, high)))
-            low, number = high + 1, number + 1
-        return found
-
-    def keys(self, elements: np.ndarray) -> np.ndarray:
-        """Keys of a set, given as distinct 64-bit hashes: similar sets share one."""
-        n, keys = len(elements), []
-        values = mix(elements + np.uint64(0x9E3779B97F4A7C15))
+    def reaches(self, n: int) -> np.ndarray:
+        """For each place in the order of a set's elements, the largest partner that
+        may have no common element before it; ends where no partner is left."""
+        first = np.arange(n - self.partners(n)[0] + 1)
+        return (n - first) * (100 + self.percent) // self.percent - n
+
+    def keys(self, elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(keys, reaches)`` of a set, given as distinct 64-bit hashes in order and
+        whether each is common. Similar sets share a key that reaches both sizes."""
+        n, keys, reaches = len(elements), [], []
         if 0 < n <= self.small:
+            values = mix(elements + np.uint64(0x9E3779B97F4A7C15))
             for size in self.subset_sizes(n, self.small):
                 sums = [values[list(chosen)].sum() for chosen in combinations(range(n), size)]
                 keys.append(mix(np.array(sums, np.uint64) + np.uint64(size)))
-        for number, parts, equal in self.classes(n) if n else []:
-            part = (elements % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            part = part[order]
-            begins = np.flatnonzero(np.diff(part, prepend=-1))
-            sums, numbers = np.add.reduceat(values[order], begins), part[begins]
-            if parts - len(numbers) >= equal:  # the equal parts could all be empty ones
-                empty = np.setdiff1d(np.arange(parts), numbers)
-                sums, numbers = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(numbers, empty)
-            place = numbers.astype(np.uint64) + np.uint64((number + 1) << 32)
-            keys.append(mix(sums ^ mix(place)))
-        return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+                reaches.append(np.full(len(sums), self.small))
+        if n and self.partners(n)[-1] > self.small:
+            reaches.append(self.reaches(n))
+            keys.append(np.concatenate([elements[~common], elements[common]])[: len(reaches[-1])])
+        return (np.concatenate(keys), np.concatenate(reaches)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 class ShingleHasher:
@@ -196,49 +173,63 @@ def describe_sets(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     return add_columns(docs, "n_shingles long, set_id long, sketch array<long>", start)
 
 
+def common_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """``(key)``: shingles that several different texts of a sample have."""
+
+    def emit(batches):
+        hasher = ShingleHasher(size)
+        for batch in batches:
+            for part in byte_slices(batch, "text"):
+                sets = list(hasher.sets(as_bytes(part, "text")))
+                owners = np.repeat(np.array([set_id(s) for s in sets], np.int64), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owners)], ["key", "set_id"])
+
+    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(COMMON_SAMPLE)) == 0)
+    owners = sample.mapInArrow(emit, "key long, set_id long").groupBy("key")
+    return owners.agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("key")
+
+
 def shared_keys(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``(key, set_id)`` for all keys that different shingle sets have in common."""
+    """``(key, set_id, n, reach)`` for all keys that different shingle sets have in
+    common. Sets of ``n`` shingles are only found by keys that reach each other's size."""
+    common = KeyFilter(stored(common_shingles(docs, size), "common_shingles"))
+    names = ["key", "set_id", "n", "reach"]
+
     def emit(batches):
         hasher, similarity, seen = ShingleHasher(size), Similarity(percent), set()
         for batch in batches:
             for part in byte_slices(batch, "text", 2 << 20):
                 if len(seen) > MOST_WORDS:
                     seen.clear()
-                keys, owners, counts = [np.zeros(0, np.uint64)], [], []
+                rows = [np.zeros((4, 0), np.int64)]
                 for elements in hasher.sets(as_bytes(part, "text")):
                     own = set_id(elements)
                     if len(elements) and own not in seen:  # a copy has the same keys
                         seen.add(own)
-                        keys.append(similarity.keys(elements))
-                        owners.append(own)
-                        counts.append(len(keys[-1]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(keys).view(np.int64)),
-                        pa.array(np.repeat(np.array(owners, np.int64), np.array(counts, np.int64))),
-                    ],
-                    ["key", "set_id"],
-                )
+                        keys, reaches = similarity.keys(elements, common.has(elements))
+                        rows.append(np.stack([keys.view(np.int64), np.full(len(keys), own), np.full(len(keys), len(elements)), reaches]))
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(rows, axis=1)], names)
 
     def meet(batches):
         """Of rows sorted by key and set, the distinct ones whose key has several sets."""
-        keys, sets = np.zeros(0, np.int64), np.zeros(0, np.int64)  # the last row so far
+        rows = np.zeros((4, 0), np.int64)  # the last row so far
         told = False  # whether it has been given out
         for batch in batches:
-            keys, sets = (np.append(old, batch.column(i).to_numpy()) for i, old in enumerate((keys, sets)))
-            if not len(keys):
+            rows = np.concatenate([rows, [column.to_numpy() for column in batch.columns]], axis=1)
+            if not rows.shape[1]:
                 continue
-            new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))
-            keys, sets = keys[new], sets[new]
-            alike = keys[1:] == keys[:-1]
+            keys, sets = rows[:2]
+            rows = rows[:, np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))]
+            alike = rows[0, 1:] == rows[0, :-1]
             out = np.append(alike, False) | np.append(False, alike)
             last = bool(out[-1]) or (len(out) == 1 and told)
             out[0] &= not told
-            yield pa.RecordBatch.from_arrays([pa.array(keys[out]), pa.array(sets[out])], ["key", "set_id"])
-            keys, sets, told = keys[-1:], sets[-1:], last
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in rows[:, out]], names)
+            rows, told = rows[:, -1:], last
 
-    keys = docs.select("text").mapInArrow(emit, "key long, set_id long")
-    return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(meet, "key long, set_id long")
+    schema = "key long, set_id long, n long, reach long"
+    keys = docs.select("text").mapInArrow(emit, schema)
+    return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(meet, schema)
 
 
 def compare(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -307,11 +298,12 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int, size: int) -> D
     # Each set meets one pivot, the one it shares most keys with. The original of a group
     # of copies has more keys in common with the others than they have with each other.
     scores = members.groupBy("set_id").agg(F.count("*").alias("score"))
-    scored = members.join(scores, "set_id")
-    pivots = scored.groupBy("key").agg(F.max(F.struct("score", "set_id"))["set_id"].alias("_b"))
+    pivots = members.join(scores, "set_id").groupBy("key").agg(
+        F.max(F.struct("score", F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("reach").alias("b_reach"))).alias("_p")
+    ).select("key", "_p.*")
     pivoted = (
-        members.join(pivots, "key").where("set_id <> _b")
-        .groupBy(F.col("set_id").alias("_a"), "_b").count()
+        members.join(pivots, "key").where("set_id <> b and n <= b_reach and b_n <= reach")
+        .groupBy(F.col("set_id").alias("_a"), F.col("b").alias("_b")).count()
         .groupBy("_a").agg(F.max_by("_b", F.struct("count", "_b")).alias("_b"))
     )
     links = similar(sketched(pivoted))
@@ -319,17 +311,15 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int, size: int) -> D
 
     # Sets that share a key and are still apart are compared in full.
     named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "key", "set_id", F.coalesce("component", "set_id").alias("group")
+        "key", "set_id", "n", "reach", F.coalesce("component", "set_id").alias("group")
     )
     apart = named.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
-    rest = stored(
-        named.join(apart.select("key"), "key", "left_semi").join(meeting.drop("text_key"), "set_id"), "sets_apart"
-    )
+    rest = stored(named.join(apart.select("key"), "key", "left_semi"), "sets_apart")
     pairs = rest.alias("a").join(
-        rest.alias("b"),
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & _may_be_similar(percent),
+        rest.alias("b"), F.expr("a.key = b.key and a.group < b.group and a.n <= b.reach and b.n <= a.reach")
     )
-    more = similar(pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+    pairs = pairs.select(F.col("a.set_id").alias("_a"), F.col("b.set_id").alias("_b")).distinct()
+    more = similar(sketched(pairs))
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 

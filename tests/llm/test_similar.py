@@ -70,7 +70,11 @@ def test_similar_sets_always_share_a_key():
         lost = rng.integers(0, size * 15 // 100 + 1)
         most = (100 * (size - lost) - 85 * size) // 85  # new elements that keep them similar
         second = np.append(first[lost:], rng.integers(0, 2**64, max(0, most), dtype=np.uint64))
-        assert np.intersect1d(similarity.keys(first), similarity.keys(second)).size
+        lists = []
+        for elements in map(np.unique, (first, second)):
+            keys, reaches = similarity.keys(elements, elements % np.uint64(3) == 0)
+            lists.append(dict(zip(keys.tolist(), reaches.tolist())))
+        assert any(lists[0][k] >= len(second) and lists[1][k] >= len(first) for k in lists[0].keys() & lists[1].keys())
 
 
 def test_one_copy_stays_and_rows_without_id(spark):
