@@ -2,7 +2,7 @@
 
 A phrase must occur a minimum number of times in its language. Documents are
 dealt into a few shards, and each shard is mined for all phrases that reach its
-share of that minimum, words first, then pairs, then longer phrases of frequent
+share of that minimum, words and pairs first, then longer phrases of frequent
 pairs. A phrase that is frequent overall is so in at least one shard, so the
 phrases found in any shard include all that count. One more pass over the texts
 then counts them exactly.
@@ -23,45 +23,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkload.llm.columns import Codes, as_bytes, byte_slices, stored
+from sparkload.llm.key_filter import KeyFilter
 from sparkload.llm.shingle_join import mix
 from sparkload.session import read_table
 
-SHARDS = 4
+SHARD_BITS = 2
 SUPPORT = 30
 LONGEST = 4
 # A phrase is left out if a longer one around it has this percentage of its occurrences.
 COVERED_PERCENT = 80
 KEPT = 2000
-FILTER_BITS_A_KEY = 16
-MOST_FILTER_BITS = 1 << 27
 MOST_WORDS = 1 << 20
+# Phrases are counted over about this much text before they leave a task.
+READ_BYTES = 8 << 20
 
 # Lower case, with every sign that ends a piece of text turned into a line feed.
 _PIECES = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-class KeyFilter:
-    """A Bloom filter over 64-bit keys, with two bits for each."""
-
-    def __init__(self, keys: DataFrame):
-        wanted = FILTER_BITS_A_KEY * max(keys.count(), 64)
-        size = min(1 << (wanted - 1).bit_length(), MOST_FILTER_BITS)
-        places = F.array(F.col("key").bitwiseAND(size - 1), F.shiftright("key", 32).bitwiseAND(size - 1))
-        longs = keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")
-        )
-        rows = longs.toArrow()  # at most MOST_FILTER_BITS / 64 rows
-        bits = np.zeros(size // 64, np.int64)
-        bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-        self.size, self.bits = size, keys.sparkSession.sparkContext.broadcast(bits)
-
-    def has(self, keys: np.ndarray) -> np.ndarray:
-        bits, found = self.bits.value.view(np.uint64), np.ones(len(keys), bool)
-        for place in (keys & np.uint64(self.size - 1), (keys >> np.uint64(32)) & np.uint64(self.size - 1)):
-            found &= (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-        return found
-
-
 class PhraseReader:
     """Reads texts as runs of numbered words that punctuation or line ends cut."""
 
@@ -110,8 +89,9 @@ class PhraseReader:
             yield length, first, key
 
 
-def in_shard(keys: np.ndarray, shard) -> np.ndarray:
-    return mix(keys + np.uint64(1) + np.uint64(shard))
+def in_shard(keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    """Keys with the number of their shard in the lowest bits."""
+    return keys >> np.uint64(SHARD_BITS) << np.uint64(SHARD_BITS) | shards
 
 
 def frequent_in_shards(docs: DataFrame, lengths: range, known: KeyFilter | None, support: int) -> DataFrame:
@@ -125,7 +105,7 @@ def frequent_in_shards(docs: DataFrame, lengths: range, known: KeyFilter | None,
     def emit(batches):
         reader = PhraseReader()
         for batch in batches:
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", READ_BYTES):
                 reader.read(as_bytes(part, "text"), part.column(1).to_pylist(), part.column(2).to_pylist())
                 able = np.ones(len(reader.code), bool)  # by the first word of a phrase
                 for length, first, key in reader.phrases(lengths[-1]):
@@ -142,7 +122,7 @@ def frequent_in_shards(docs: DataFrame, lengths: range, known: KeyFilter | None,
                     yield pa.RecordBatch.from_arrays([pa.array(counted.view(np.int64)), pa.array(n)], ["key", "n"])
 
     found = docs.select("text", "lang", "shard").mapInArrow(emit, "key long, n long")
-    return found.groupBy("key").agg(F.sum("n").alias("n")).where(f"n >= {support} / {SHARDS}").select("key")
+    return found.groupBy("key").agg(F.sum("n").alias("n")).where(f"n << {SHARD_BITS} >= {support}").select("key")
 
 
 def count_phrases(docs: DataFrame, candidates: KeyFilter, support: int) -> DataFrame:
@@ -152,7 +132,7 @@ def count_phrases(docs: DataFrame, candidates: KeyFilter, support: int) -> DataF
     def emit(batches):
         reader = PhraseReader()
         for batch in batches:
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", READ_BYTES):
                 reader.read(as_bytes(part, "text"), part.column(1).to_pylist(), part.column(2).to_pylist())
                 langs, totals = np.unique(reader.lang, return_counts=True)
                 names = reader.langs.since(0)
@@ -162,7 +142,7 @@ def count_phrases(docs: DataFrame, candidates: KeyFilter, support: int) -> DataF
                 known = reader.lang
                 for length, first, key in reader.phrases(LONGEST):
                     wanted = known[first] >= 0
-                    wanted[wanted] = np.any([candidates.has(in_shard(key[wanted], s)) for s in range(SHARDS)], axis=0)
+                    wanted[wanted] = candidates.has(key[wanted] >> np.uint64(SHARD_BITS))
                     first = first[wanted]
                     pairs = known[first] << 32 | reader.code[first + length - 1]
                     _, where, which, n = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
@@ -186,14 +166,14 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     docs = docs.select(
         "text",
         F.coalesce("lang", F.lit("und")).alias("lang"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << SHARD_BITS)).alias("shard"),
     )
     found, known = [], None
-    for lengths in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
+    for lengths in (range(1, 3), range(3, LONGEST + 1)):
         found.append(stored(frequent_in_shards(docs, lengths, known, support), "frequent_in_shards"))
         known = KeyFilter(found[-1])
-    union = found[0].unionByName(found[1]).unionByName(found[2])
-    return stored(count_phrases(docs, KeyFilter(union), support), "frequent_phrases")
+    anywhere = found[0].unionByName(found[1]).select(F.shiftrightunsigned("key", SHARD_BITS).alias("key")).distinct()
+    return stored(count_phrases(docs, KeyFilter(anywhere), support), "frequent_phrases")
 
 
 def _part(start, length) -> F.Column:
