@@ -10,6 +10,7 @@ guarded here.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,27 @@ def period_of(ts: Column, schedule: Column) -> tuple[Column, Column]:
     return dates.utc_instant(start), dates.utc_instant(start + step)
 
 
+def interval_periods(df: DataFrame, ts: str, anchor: str, by: Sequence[str], length: timedelta, **counts: Column) -> DataFrame:
+    """Half-open periods of ``length`` counted from each row's ``anchor`` date,
+    from the first to the last that holds a row of the group ``by``.
+
+    Adds ``period_start``, ``period_end`` and the sums of ``counts``, which are 0
+    in a period without rows. Rows before their anchor are left out."""
+    micros = length // timedelta(microseconds=1)
+    if micros <= 0:
+        raise ValueError("a period must have a length")
+    start = F.unix_micros(dates.utc_instant(F.col(anchor).cast("timestamp_ntz")))
+    number = F.floor((F.unix_micros(ts) - F.col("_anchor")) / F.lit(micros).cast("decimal(20,0)")).cast("long")
+    placed = df.withColumn("_anchor", start).withColumn("_n", number).where("_n >= 0")
+    sums = placed.groupBy(*by, "_anchor", "_n").agg(*[F.sum(c).alias(name) for name, c in counts.items()])
+    span = sums.groupBy(*by, "_anchor").agg(F.explode(F.sequence(F.min("_n"), F.max("_n"))).alias("_n"))
+    instant = F.col("_anchor") + F.col("_n") * micros
+    return span.join(sums, [*by, "_anchor", "_n"], "left").select(
+        *by, F.timestamp_micros(instant).alias("period_start"), F.timestamp_micros(instant + micros).alias("period_end"),
+        *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts],
+    )
+
+
 def schedule_slots(specs: DataFrame, as_of: str) -> DataFrame:
     """Every slot start (UTC wall clock) of each job from its ``start_date``
     whose period ends at or before ``as_of`` (UTC text). Adds ``slot_start``."""

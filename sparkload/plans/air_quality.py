@@ -245,17 +245,14 @@ def aq_hourly_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def aq_measure_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Share of expected hours with a non-NULL reading, per station and measure."""
-    r = readings(spark, base)
+    r = _with_epoch(readings(spark, base)).withColumn("_hour", F.floor(F.col("_t") / HOUR))
     per_station = r.groupBy("location_id").agg(
-        F.min("time").alias("_lo"),
-        F.max("time").alias("_hi"),
-        F.count(F.lit(1)).alias("present_hours"),
+        F.min("_t").alias("_lo"),
+        F.max("_hour").alias("_hi"),
+        F.size(F.collect_set("_hour")).cast("bigint").alias("present_hours"),
         *[F.count(m).alias(m) for m in MEASURES],
     )
-    expected = (
-        (dates.epoch_seconds(F.col("_hi")) - dates.epoch_seconds(dates.whole_hour(F.col("_lo"))))
-        / HOUR
-    ).cast("bigint") + 1
+    expected = F.col("_hi") - F.ceil(F.col("_lo") / HOUR) + 1
     per_station = per_station.withColumn("expected_hours", expected)
     long = per_station.unpivot(
         ["location_id", "expected_hours", "present_hours"], list(MEASURES), "measure", "non_null_hours"
@@ -390,7 +387,12 @@ def plain_decimal(x):
     at least one digit after the point (``12.0``, ``-0.5``, ``0.0001``)."""
     s = x.cast("string")
     plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("E"), plain).otherwise(s)
+    # Small numbers are written as -d.dddE-n; their digits move behind n - 1 zeros.
+    small = r"^(-?)([0-9])\.([0-9]+?)0*E-([0-9]+)$"
+    sign, first, rest, places = (F.regexp_extract(s, small, i) for i in range(1, 5))
+    zeros = F.repeat(F.lit("0"), places.try_cast("int") - 1)
+    digits = F.regexp_replace(F.concat(first, rest), "(?<=[1-9])0+$", "")
+    return F.when(s.rlike(small), F.concat(sign, F.lit("0."), zeros, digits)).when(s.contains("E"), plain).otherwise(s)
 
 
 def build_requests(locations: DataFrame, base_url: str = BASE_URL, measures=MEASURES) -> DataFrame:
@@ -644,6 +646,22 @@ def aq_reading_revisions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def aq_site_readings(spark: SparkSession, base: str, max_km: float = 1.0) -> DataFrame:
+    """One reading per site and hour, where stations registered more than once,
+    within ``max_km`` of each other, are one site. Duplicate stations would
+    otherwise count twice in every mean. The latest reply of any of a site's
+    stations decides an hour as a whole."""
+    sites = duplicate_location_groups(spark, base, max_km).select("location_id", F.col("group_id").alias("site_id"))
+    # Most replies are superseded ones of the same station, so each station is reduced first.
+    rows = hourly.hourly_rows(_responses(spark, base), keep=("request_id", "location_id", "fetched_at"))
+    order, value = F.struct("fetched_at", "request_id", "pos"), F.struct("location_id", "request_id", *MEASURES)
+    latest = rows.groupBy("location_id", "time").agg(F.max(order).alias("_order"), F.max_by(value, order).alias("_v"))
+    merged = latest.join(sites, "location_id", "left").groupBy(
+        F.coalesce("site_id", "location_id").alias("site_id"), "time"
+    ).agg(F.max_by("_v", "_order").alias("_v"))
+    return merged.select("site_id", "time", "_v.*")
+
+
 # DuckDB SQL stating the expected result of response_status_split.
 RESPONSE_STATUS_SPLIT_SQL = """
 SELECT request_id, location_id, status, status BETWEEN 200 AND 299 AS accepted,
@@ -674,6 +692,24 @@ WHERE active AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 """
 
 
+def fetch_dates(planned: DataFrame, send, out_dir: str, retries: int = 3, wait: float = 30.0) -> DataFrame:
+    """Fetch the replies of all planned (location_id, ds), sending those again that
+    fail or can't be reshaped into rows.
+
+    ``send`` answers requests with ``status`` and ``body`` (see
+    ``http.fetch_in_rounds``). Requests that failed for good have ``ok`` false."""
+    from sparkload.sources import http
+
+    def checked(requests: DataFrame, attempt: int) -> DataFrame:
+        replies = hourly.with_reply_checks(send(requests, attempt))
+        return replies.select("location_id", "ds", "status", "body", "reason")
+
+    answers = http.fetch_in_rounds(
+        planned, checked, F.col("reason").isNull(), ["location_id", "ds"], out_dir, retries, wait
+    )
+    return answers.select("location_id", "ds", "n_attempts", "ok", "status", "body")
+
+
 def air_quality_fetch(spark: SparkSession, base: str, base_url: str = BASE_URL, timeout: float = 5.0) -> DataFrame:
     """Fetch the reply of every active station's request URL on the executors
     and store status and raw body; failed requests keep their error."""

@@ -84,6 +84,22 @@ def parsed_records(files: DataFrame) -> DataFrame:
     return _records(v, ["file_id"])
 
 
+def distinct_verdicts(files: DataFrame) -> DataFrame:
+    """``file_verdicts`` where records that are equal in every column count once,
+    so that only differing records of one serial number repeat a key."""
+    v = file_verdicts(files)
+    # Only files with a repeated key can hold equal records.
+    names = [c for c, _ in COLUMNS]
+    once = F.array_distinct(F.transform("records", lambda r: F.struct(*[r[c].alias(c) for c in names])))
+    numbered = F.transform(
+        once, lambda r, i: F.struct((i + 1).cast("int").alias("record_no"), *[r[c].alias(c) for c in names])
+    )
+    v = v.withColumn("records", F.when(F.col("reason") == "repeated_key", numbered).otherwise(F.col("records")))
+    keys = F.transform("records", lambda r: r[KEY])
+    repeated = F.exists(keys, lambda k: k.isNull()) | (F.size(F.array_distinct(keys)) < F.size(keys))
+    return v.withColumn("reason", F.when((F.col("reason") != "repeated_key") | repeated, F.col("reason")))
+
+
 def accepted_records(files: DataFrame) -> DataFrame:
     """Records of accepted files with the file's landing order columns."""
     v = file_verdicts(files).where(F.col("reason").isNull())
@@ -147,10 +163,13 @@ def employee_staged_distinct(spark: SparkSession, base: str) -> DataFrame:
 
 
 def employee_load_pipeline(
-    spark: SparkSession, employees: DataFrame, files: DataFrame, work_dir: str
+    spark: SparkSession, employees: DataFrame, files: DataFrame, work_dir: str, strict: bool = True
 ) -> DataFrame:
     """Land, validate, stage and merge, then publish a new target version.
 
+    With ``strict``, a record that is repeated within its file rejects the file;
+    otherwise equal records count once.
+
     The target is written to a new folder and read back; the folder being read
     is never overwritten, and a failure before the final write leaves the
     previous version as it was."""
@@ -160,8 +179,8 @@ def employee_load_pipeline(
     io.land_bodies(files, landing, key="file_id")
     landed = io.read_landed(spark, landing, key="file_id")
     meta = files.select("file_id", "status", "landed_at", "url", "fetched_at")
-    verdicts = file_verdicts(meta.join(landed, "file_id", "left"))
-    verdicts = verdicts.persist()
+    judge = file_verdicts if strict else distinct_verdicts
+    verdicts = judge(meta.join(landed, "file_id", "left")).persist()
     try:
         staged = _records(verdicts.where(F.col("reason").isNull()), ["file_id", "landed_at"])
         staged.write.mode("overwrite").parquet(f"{work_dir}/staging")
@@ -177,6 +196,12 @@ def employee_load(spark: SparkSession, base: str) -> DataFrame:
     return employee_load_pipeline(spark, _employees(spark, base), _files(spark, base), fresh_dir(spark, "employee_load"))
 
 
+def employee_load_distinct(spark: SparkSession, base: str) -> DataFrame:
+    """``employee_load`` where a record repeated by mistake doesn't cost its whole file."""
+    work = fresh_dir(spark, "employee_load_distinct")
+    return employee_load_pipeline(spark, _employees(spark, base), _files(spark, base), work, strict=False)
+
+
 def employees_as_of(spark: SparkSession, base: str, as_of: str = "2025-10-15 00:00:00") -> DataFrame:
     """The employee table as it stood at ``as_of`` (UTC)."""
     files = _files(spark, base).where(dates.utc_wall_clock(F.col("landed_at")) <= F.lit(as_of).cast("timestamp_ntz"))

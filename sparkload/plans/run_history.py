@@ -7,6 +7,8 @@ takes ``(spark, base)`` with ``base`` the folder holding the tables.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +109,15 @@ def _all_runs(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def dag_interval_periods(spark: SparkSession, base: str, interval: timedelta = timedelta(hours=36)) -> DataFrame:
+    """Runs per schedule period of fixed length, counted from each job's start
+    date, with the idle periods between."""
+    runs = _all_runs(spark, base).withColumn("logical_ts", tl.run_logical_ts(F.col("run_id")))
+    runs = runs.join(_specs(spark, base).select("dag_id", "start_date"), "dag_id")
+    manual = F.col("run_id").startswith("manual__").cast("int")
+    return periods.interval_periods(runs, "logical_ts", "start_date", ["dag_id"], interval, n_runs=F.lit(1), n_manual=manual)
+
+
 def run_logical_dates(spark: SparkSession, base: str) -> DataFrame:
     """Logical date, date plus seven days and date stamp of every run."""
     runs = _all_runs(spark, base)
