@@ -27,7 +27,7 @@ from sparkload.llm.key_filter import KeyFilter
 from sparkload.llm.shingle_join import mix
 from sparkload.session import read_table
 
-SHARD_BITS = 2
+SHARD_BITS = 1
 SUPPORT = 30
 LONGEST = 4
 # A phrase is left out if a longer one around it has this percentage of its occurrences.
@@ -35,7 +35,7 @@ COVERED_PERCENT = 80
 KEPT = 2000
 MOST_WORDS = 1 << 20
 # Phrases are counted over about this much text before they leave a task.
-READ_BYTES = 8 << 20
+READ_BYTES = 3 << 20
 
 # Lower case, with every sign that ends a piece of text turned into a line feed.
 _PIECES = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
