@@ -3,11 +3,13 @@
 A text block matches a template if it holds at least a given share of the
 template's distinct words. Template words are ordered by the number of
 documents that have them, rarest first. A matching block must hold one of the
-first few words of that order (prefix filter), a document must have enough of
-the template's words at all (length filter), and a template whose first words
-are missing may be given up as soon as too few remain (position filter). Blocks
-are only looked at around the places of those rare words, and none that
-matches is missed.
+first few words of that order (prefix filter), and a document must have enough of
+the template's words at all (length filter). For containment the first filter
+implies one by position. Blocks are only looked at around the places of those
+rare words, and none that matches is missed.
+
+A template that holds the name of its license only matches blocks with that name,
+since short notices of different licenses differ in nothing else.
 """
 
 from __future__ import annotations
@@ -73,6 +75,7 @@ class Template:
         self.label, self.phrase = label, phrase
         self.sequence = words_of(text.encode())
         self.words = frozenset(self.sequence)
+        self.name = {label.encode()} & self.words
         self.needed = len(self.words) if phrase else math.ceil(share * len(self.words) - 1e-9)
 
     def order(self, documents: dict[bytes, int]) -> None:
@@ -83,7 +86,7 @@ class Template:
     def blocks(self, words: list[bytes], there: set[bytes], places) -> list[tuple]:
         """The blocks of a text that match: (label, first word, words, containment,
         phrase). Of notice blocks that overlap the best one is given."""
-        if len(self.words & there) < self.needed:
+        if len(self.words & there) < self.needed or not self.name <= there:
             return []
         size = len(self.sequence)
         if self.phrase:
@@ -108,7 +111,7 @@ class Template:
                 if end - size >= low and words[end - size] in self.words:
                     inside[words[end - size]] -= 1
                     inside += Counter()  # drops words that have left
-                if len(inside) >= self.needed:
+                if len(inside) >= self.needed and self.name <= inside.keys():
                     start = max(low, end - size + 1)
                     if found and start < found[-1][0] + size:
                         found[-1] = max(found[-1], (start, len(inside)), key=lambda f: (f[1], -f[0]))

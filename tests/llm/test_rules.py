@@ -106,3 +106,33 @@ def test_each_speaker_is_the_assistant_once(spark):
     )
     assert [ann.text[s : s + n] for s, n in ann.trained] == ["hi < |end|><|end|>\n", "bye<|end|>\n"]
     assert sorted(r.part > 0 for r in rows if r.speaker == "cat") == [False, False, True]
+
+
+def test_license_labels_equal_a_scan_of_every_window(spark):
+    pick, notices = random.Random(8), license_scan.NOTICES
+    sentences = [t for texts in notices.values() for t in texts]
+    words = sorted({w for s in sentences for w in s.split()} | {"bsd", "gnu", "other"})
+    texts = [
+        "released under the BSD license", "released under the Apache license", "licensed under the GPL license version 2.0",
+        "Released under the MIT license.", "",
+    ]
+    for _ in range(300):
+        notice = pick.choice(sentences).split()
+        for _ in range(pick.randrange(1 + len(notice) // 3)):
+            notice[pick.randrange(len(notice))] = pick.choice(words)
+        texts.append(" ".join([*pick.choices(words, k=pick.randrange(9)), *notice, *pick.choices(words, k=pick.randrange(9))]))
+
+    def labels(text):
+        own = [w.decode() for w in license_scan.words_of(text.encode())]
+        for label, templates in notices.items():
+            for template in map(str.split, templates):
+                named = {label} & set(template)
+                for start in range(max(1, len(own) - len(template) + 1)):
+                    common = set(own[start : start + len(template)]) & set(template)
+                    if 5 * len(common) >= 4 * len(set(template)) and named <= common:
+                        yield label
+
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: {b.label for b in r.blocks} for r in license_scan.find_licenses(docs, phrases={}).collect()}
+    assert found == {n: set(labels(text)) for n, text in enumerate(texts)}
+    assert [found[n] for n in range(4)] == [set(), set(), set(), {"mit"}]
