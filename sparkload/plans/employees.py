@@ -293,42 +293,58 @@ def employee_load_stats(spark: SparkSession, base: str) -> DataFrame:
     return loads.join(serials, "landing_day", "left").na.fill(0, ["n_inserted", "n_changed"])
 
 
+# What tells one stored record of the history from another.
+RECORD = [KEY, "source_file_id", "valid_from", "record_company", *UPDATED]
+
+
 def first_versions(employees: DataFrame) -> DataFrame:
     """The employee table as first versions, which no file has started."""
     return employees.select(
         KEY, F.lit(None).cast("bigint").alias("source_file_id"), F.lit(None).cast("timestamp").alias("valid_from"),
-        "company_name", *UPDATED,
+        F.col("company_name").alias("record_company"), *UPDATED, "company_name", F.lit(True).alias("is_version"),
     )
 
 
-def new_versions(versions: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The versions that accepted records start, with the columns of ``versions``.
+def replay_records(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The accepted records, and those in ``stored`` that landed after them, with
+    whether each starts a version.
 
-    The records must have landed after those that ``versions`` come from. A
-    serial keeps the company name of its first version."""
-    latest = (
-        versions.join(accepted.select(KEY).distinct(), KEY, "left_semi")
-        .groupBy(KEY)
+    Only serials with accepted records are replayed, each from the first of them
+    on. A serial keeps the company name of its first version. The result has
+    the columns of ``stored``; its rows replace those with the same RECORD."""
+    since = accepted.groupBy(KEY).agg(F.min(F.struct(*APPLY_ORDER)).alias("_since"))
+    touched = stored.join(since, KEY)
+    from_file = F.col("source_file_id").isNotNull()
+    later = from_file & (F.struct(F.col("valid_from").alias("landed_at"), F.col("source_file_id").alias("file_id")) >= F.col("_since"))
+    before = (
+        touched.where(~later & F.col("is_version")).groupBy(KEY)
         .agg(F.max_by(F.struct("company_name", *UPDATED), F.struct("valid_from", "source_file_id")).alias("_v"))
         .select(KEY, "_v.*")
     )
+    again = touched.where(later).select(
+        KEY, F.col("source_file_id").alias("file_id"), F.col("valid_from").alias("landed_at"),
+        F.col("record_company").alias("company_name"), *UPDATED,
+    )
+    records = again.unionByName(accepted.select(*again.columns)).distinct()
     in_order = Window.partitionBy(KEY).orderBy(*APPLY_ORDER)
-    records = accepted.withColumn("_first_company", F.first("company_name").over(in_order))
-    kept = latest.select(KEY, F.col("company_name").alias("_kept"), F.lit(True).alias("_known"))
-    return _file_steps(latest, records).where(F.col("kind") != "unchanged").join(kept, KEY, "left").select(
+    records = records.withColumn("_first_company", F.first("company_name").over(in_order))
+    kept = before.select(KEY, F.col("company_name").alias("_kept"), F.lit(True).alias("_known"))
+    return _file_steps(before, records).join(kept, KEY, "left").select(
         KEY,
         F.col("file_id").alias("source_file_id"),
         F.col("landed_at").alias("valid_from"),
-        F.when(F.col("_known"), F.col("_kept")).otherwise(F.col("_first_company")).alias("company_name"),
+        F.col("company_name").alias("record_company"),
         *UPDATED,
+        F.when(F.col("_known"), F.col("_kept")).otherwise(F.col("_first_company")).alias("company_name"),
+        (F.col("kind") != "unchanged").alias("is_version"),
     )
 
 
-def with_validity(versions: DataFrame) -> DataFrame:
-    """``versions`` with the instant at which the next one of the serial starts."""
+def with_validity(records: DataFrame) -> DataFrame:
+    """The versions among ``records`` with the instant at which the next one of the serial starts."""
     # A serial's versions: at most one per accepted file holding it.
     w = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc_nulls_first(), F.col("source_file_id").asc_nulls_first())
-    return versions.withColumn("valid_to", F.lead("valid_from").over(w)).select(
+    return records.where("is_version").withColumn("valid_to", F.lead("valid_from").over(w)).select(
         KEY, "source_file_id", "valid_from", "valid_to", "company_name", *UPDATED,
         F.col("valid_to").isNull().alias("is_current"),
     )

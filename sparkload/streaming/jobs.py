@@ -1,11 +1,11 @@
 """Incremental jobs on Structured Streaming.
 
 Each job reads a table as a file stream, keeps its state (seen keys, running
-aggregates) in the checkpoint, and merges each micro-batch's changed rows into
-a versioned keyed table. Stopping and restarting a job resumes from the
-checkpoint: consumed files are not read again and replayed batches are
-skipped by the sink. ``trigger(availableNow=True)`` processes everything that
-has landed and stops, which is how a scheduled run uses these jobs.
+aggregates) in the checkpoint, and stores the rows that each micro-batch
+changes. Stopping and restarting a job resumes from the checkpoint: consumed
+files are not read again and a replayed batch overwrites its own rows. A run
+processes everything that has landed and stops, which is how a scheduler uses
+these jobs.
 
 For large state (every doc_id or log line ever seen) run the session with the
 RocksDB state store provider, which keeps state on local disk and
@@ -23,7 +23,7 @@ from sparkload.operators import orders as order_ops
 from sparkload.operators import tasklogs as tl
 from sparkload.plans import employees as emp
 from sparkload.session import cut_lineage, fresh_dir
-from sparkload.streaming.versioned import VersionedTable
+from sparkload.streaming.changes import newest, read_changes, run_stream
 
 
 def table_stream(
@@ -40,28 +40,7 @@ def table_stream(
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _keyed_sink(table: VersionedTable, checkpoint: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.claim(checkpoint)
-        table.publish(batch, batch_id)
-
-    return sink
-
-
-def run_order_totals(docs: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def run_order_totals(docs: DataFrame, folder: str) -> None:
     """Running per-customer totals of valid documents; each doc_id counts once."""
     parsed = order_ops.with_orders(docs).where(F.col("reason").isNull())
     once = parsed.select("doc_id", "customer_id", "n_orders", "total_exact").dropDuplicates(["doc_id"])
@@ -70,25 +49,25 @@ def run_order_totals(docs: DataFrame, table: VersionedTable, checkpoint: str) ->
         F.sum("n_orders").cast("bigint").alias("n_orders"),
         money.exact_sum("total_exact").alias("total_exact"),
     )
-    _run(totals, _keyed_sink(table, checkpoint), checkpoint)
+    run_stream(totals, folder)
 
 
 def order_stream_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-customer order totals maintained from the order documents stream."""
     work = fresh_dir(spark, "order_stream_totals")
     schema = spark.read.parquet(f"{base}/order_docs.parquet").schema
-    table = VersionedTable(spark, f"{work}/totals", ["customer_id"])
-    run_order_totals(table_stream(spark, base, schema, "order_docs"), table, f"{work}/checkpoint")
-    return totals_view(table)
+    run_order_totals(table_stream(spark, base, schema, "order_docs"), work)
+    return order_totals_so_far(spark, work)
 
 
-def totals_view(table: VersionedTable) -> DataFrame:
-    return table.read().select(
+def order_totals_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals that ``run_order_totals`` keeps in ``folder``."""
+    return newest(read_changes(spark, folder), ["customer_id"]).select(
         "customer_id", "n_docs", "n_orders", money.to_cents(F.col("total_exact")).alias("total_order_value")
     )
 
 
-def run_latest_readings(replies: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def run_latest_readings(replies: DataFrame, folder: str) -> None:
     """Latest reading per station and hour; the state keeps the best reply so
     far, so an older reply arriving later changes nothing."""
     rows = hourly.hourly_rows(replies, keep=("request_id", "location_id", "fetched_at"))
@@ -97,19 +76,18 @@ def run_latest_readings(replies: DataFrame, table: VersionedTable, checkpoint: s
     latest = rows.groupBy("location_id", "time").agg(F.max_by(value, order).alias("_v")).select(
         "location_id", "time", "_v.request_id", *[f"_v.{m}" for m in hourly.MEASURES]
     )
-    _run(latest, _keyed_sink(table, checkpoint), checkpoint)
+    run_stream(latest, folder)
 
 
 def aq_stream_latest_readings(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading per station and hour, kept from the replies stream."""
     work = fresh_dir(spark, "aq_stream_latest_readings")
     schema = spark.read.parquet(f"{base}/aq_responses.parquet").schema
-    table = VersionedTable(spark, f"{work}/readings", ["location_id", "time"])
-    run_latest_readings(table_stream(spark, base, schema, "aq_responses"), table, f"{work}/checkpoint")
-    return table.read()
+    run_latest_readings(table_stream(spark, base, schema, "aq_responses"), work)
+    return newest(read_changes(spark, work), ["location_id", "time"])
 
 
-def run_log_errors(logs: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+def run_log_errors(logs: DataFrame, folder: str) -> None:
     """Error and critical records per job and UTC hour; each line counts once
     however late its copies arrive."""
     parsed = tl.parse_lines(logs).where(F.col("reason").isNull() & F.col("level").isin("error", "critical"))
@@ -122,127 +100,70 @@ def run_log_errors(logs: DataFrame, table: VersionedTable, checkpoint: str) -> N
         F.count(F.when(F.col("level") == "error", 1)).alias("n_errors"),
         F.count(F.when(F.col("level") == "critical", 1)).alias("n_critical"),
     )
-    _run(counts, _keyed_sink(table, checkpoint), checkpoint)
+    run_stream(counts, folder)
 
 
 def log_stream_errors(spark: SparkSession, base: str) -> DataFrame:
     """Error counts per job and hour from the task log stream."""
     work = fresh_dir(spark, "log_stream_errors")
     schema = spark.read.parquet(f"{base}/task_logs.parquet").schema
-    table = VersionedTable(spark, f"{work}/errors", ["dag_id", "hour_start"])
-    run_log_errors(table_stream(spark, base, schema, "task_logs"), table, f"{work}/checkpoint")
-    return table.read()
-
-
-def _merge_per_key(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combine per-serial summaries: first company and last values by
-    landing order. Both are associative, so batch boundaries do not matter."""
-    order_first = F.struct("_first_at", "_first_file")
-    order_last = F.struct("_last_at", "_last_file")
-    rows = batch if state is None else state.unionByName(batch)
-    return rows.groupBy(emp.KEY).agg(
-        F.min_by(F.struct("_first_at", "_first_file", "_first_company"), order_first).alias("f"),
-        F.max_by(F.struct("_last_at", "_last_file", "_last"), order_last).alias("l"),
-    ).select(emp.KEY, "f.*", "l.*")
-
-
-def _batch_summary(accepted: DataFrame) -> DataFrame:
-    order = F.struct(*emp.APPLY_ORDER)
-    return accepted.groupBy(emp.KEY).agg(
-        F.min_by(F.struct(F.col("landed_at").alias("_first_at"), F.col("file_id").alias("_first_file"),
-                          F.col("company_name").alias("_first_company")), order).alias("f"),
-        F.max_by(F.struct(F.col("landed_at").alias("_last_at"), F.col("file_id").alias("_last_file"),
-                          F.struct(*emp.UPDATED).alias("_last")), order).alias("l"),
-    ).select(emp.KEY, "f.*", "l.*")
-
-
-def target_from_summary(employees: DataFrame, summary: DataFrame) -> DataFrame:
-    base = employees.select(*[c for c, _ in emp.COLUMNS]).withColumn("_in_base", F.lit(True))
-    j = base.join(summary, emp.KEY, "full")
-    in_base = F.coalesce(F.col("_in_base"), F.lit(False))
-    touched = F.col("_last").isNotNull()
-    return j.select(
-        emp.KEY,
-        F.when(in_base, F.col("company_name")).otherwise(F.col("_first_company")).alias("company_name"),
-        *[F.when(touched, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in emp.UPDATED],
-    )
+    run_log_errors(table_stream(spark, base, schema, "task_logs"), work)
+    return newest(read_changes(spark, work), ["dag_id", "hour_start"])
+
 
+def _first_and_last(accepted: DataFrame) -> DataFrame:
+    """Of each serial's records, the first and the last to land; only these decide its row."""
+    record, order = F.struct(*emp.APPLY_ORDER, "company_name", *emp.UPDATED), F.struct(*emp.APPLY_ORDER)
+    ends = accepted.groupBy(emp.KEY).agg(F.array(F.min_by(record, order), F.max_by(record, order)).alias("ends"))
+    return ends.select(emp.KEY, F.inline("ends"))
 
-def run_employee_upsert(
-    spark: SparkSession, employees: DataFrame, files: DataFrame, state: VersionedTable, target: VersionedTable,
-    checkpoint: str,
-) -> None:
-    """Apply each micro-batch of landed exports to the keyed table.
 
-    The per-serial summary is the job's state; each batch merges its accepted
-    files into it and publishes the serials that they hold. A replayed batch
-    finds its version committed and does nothing."""
+def run_employee_upsert(files: DataFrame, folder: str) -> None:
+    """Keep the records of landed exports that decide the row of their serial.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        target.claim(checkpoint)
-        if target.committed(batch_id):
-            return
-        summary = cut_lineage(_batch_summary(emp.accepted_records(batch)))
-        known = state.read(batch_id)
-        if known is not None:
-            known = known.join(summary, emp.KEY, "left_semi")
-        state.publish(_merge_per_key(known, summary), batch_id)
-        merged, base = state.version(batch_id), employees
-        if target.read(batch_id) is not None:
-            base = base.join(merged, emp.KEY, "left_semi")
-        target.publish(target_from_summary(base, merged), batch_id)
+    A micro-batch neither reads nor rewrites what earlier ones stored, and
+    exports may arrive in any order."""
+    run_stream(files, folder, lambda batch: _first_and_last(emp.accepted_records(batch)), "append")
 
-    _run(files, sink, checkpoint, "append")
+
+def employees_so_far(employees: DataFrame, folder: str) -> DataFrame:
+    """``employees`` after the exports that ``run_employee_upsert`` has consumed."""
+    stored = read_changes(employees.sparkSession, folder)
+    if stored is None:
+        return employees.select(*[c for c, _ in emp.COLUMNS])
+    return emp.apply_files(employees, stored)
 
 
 def employee_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The keyed employee table maintained from the exports stream."""
     work = fresh_dir(spark, "employee_stream_upsert")
-    employees = spark.read.parquet(f"{base}/employees.parquet")
     schema = spark.read.parquet(f"{base}/employee_files.parquet").schema
-    state = VersionedTable(spark, f"{work}/state", [emp.KEY])
-    target = VersionedTable(spark, f"{work}/target", [emp.KEY])
-    run_employee_upsert(
-        spark, employees, table_stream(spark, base, schema, "employee_files"), state, target, f"{work}/checkpoint"
-    )
-    out = target.read()
-    return out if out is not None else employees.select(*[c for c, _ in emp.COLUMNS])
-
+    run_employee_upsert(table_stream(spark, base, schema, "employee_files"), work)
+    return employees_so_far(spark.read.parquet(f"{base}/employees.parquet"), work)
 
-class LateExport(ValueError):
-    """An export that landed before others that the history already holds."""
 
+def run_employee_history(employees: DataFrame, files: DataFrame, folder: str) -> None:
+    """Add the versions that newly landed exports start to the history in ``folder``.
 
-def run_employee_history(
-    employees: DataFrame, files: DataFrame, history: VersionedTable, landed: VersionedTable, checkpoint: str
-) -> None:
-    """Append the versions that newly landed exports start to ``history``.
+    The first batch also stores the employee table as first versions. Exports may
+    arrive in any order: a late one replays the records of its serials from its
+    landing time on, and no others."""
 
-    The first batch also writes the employee table as first versions. Stored
-    versions are only read for the serials of a batch and never rewritten.
-    ``landed`` keeps how far landing has come; an export that landed earlier
-    raises ``LateExport``, as it would change versions in the past."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        history.claim(checkpoint)
-        if history.committed(batch_id):
-            return
+    def change(batch: DataFrame) -> DataFrame:
         accepted = cut_lineage(emp.accepted_records(batch))
-        order = F.struct(*emp.APPLY_ORDER)
-        first, last = accepted.agg(F.min(order), F.max(order)).head()
-        known, reached = history.read(batch_id), landed.read(batch_id)
-        if first is not None:
-            before = reached.head() if reached is not None else None
-            if before is not None and tuple(first) < tuple(before):
-                raise LateExport(f"file {first[1]} landed at {first[0]}, before file {before[1]} at {before[0]}")
-            landed.publish(accepted.agg(F.max(order).alias("_last")).select("_last.*"), batch_id)
-        if known is None:
+        stored = read_changes(batch.sparkSession, folder)
+        if stored is None:
             start = emp.first_versions(employees)
-            history.publish(start.unionByName(emp.new_versions(start, accepted)), batch_id)
-        else:
-            history.publish(emp.new_versions(known, accepted), batch_id)
+            return start.unionByName(emp.replay_records(start, accepted))
+        return emp.replay_records(newest(stored, emp.RECORD), accepted)
+
+    run_stream(files, folder, change, "append")
 
-    _run(files, sink, checkpoint, "append")
+
+def history_so_far(employees: DataFrame, folder: str) -> DataFrame:
+    """The versions of every employee with their validity, from ``run_employee_history``."""
+    stored = read_changes(employees.sparkSession, folder)
+    return emp.with_validity(emp.first_versions(employees) if stored is None else newest(stored, emp.RECORD))
 
 
 def employee_history(spark: SparkSession, base: str) -> DataFrame:
@@ -250,10 +171,5 @@ def employee_history(spark: SparkSession, base: str) -> DataFrame:
     work = fresh_dir(spark, "employee_history")
     employees = spark.read.parquet(f"{base}/employees.parquet")
     schema = spark.read.parquet(f"{base}/employee_files.parquet").schema
-    history = VersionedTable(spark, f"{work}/history", [emp.KEY, "source_file_id"])
-    landed = VersionedTable(spark, f"{work}/landed")
-    run_employee_history(
-        employees, table_stream(spark, base, schema, "employee_files"), history, landed, f"{work}/checkpoint"
-    )
-    stored = history.read()
-    return emp.with_validity(emp.first_versions(employees) if stored is None else stored)
+    run_employee_history(employees, table_stream(spark, base, schema, "employee_files"), work)
+    return history_so_far(employees, work)

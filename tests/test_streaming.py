@@ -11,7 +11,7 @@ from sparkload.plans import employees as emp
 from sparkload.plans import orders as plans
 from sparkload.session import fresh_dir
 from sparkload.streaming import jobs
-from sparkload.streaming.versioned import MOST_PARTS, VersionedTable
+from sparkload.streaming.changes import LostCheckpoint, newest, read_changes, run_stream
 
 
 def _split(table_path, folder, parts, sort_by=None):
@@ -45,17 +45,16 @@ def test_order_stream_restart(spark, sf001):
     src = f"{work}/src"
     paths = _split(f"{sf001}/order_docs.parquet", src, 4)
     schema = spark.read.parquet(f"{sf001}/order_docs.parquet").schema
-    table = VersionedTable(spark, f"{work}/totals", ["customer_id"])
     _arrive(paths[:2])
-    jobs.run_order_totals(jobs.table_stream(spark, src, schema, max_files_per_trigger=1), table, f"{work}/cp")
+    jobs.run_order_totals(jobs.table_stream(spark, src, schema, max_files_per_trigger=1), f"{work}/totals")
     _arrive(paths[2:])
-    jobs.run_order_totals(jobs.table_stream(spark, src, schema, max_files_per_trigger=1), table, f"{work}/cp")
-    got = {r.customer_id: tuple(r)[1:] for r in jobs.totals_view(table).collect()}
+    jobs.run_order_totals(jobs.table_stream(spark, src, schema, max_files_per_trigger=1), f"{work}/totals")
+    got = {r.customer_id: tuple(r)[1:] for r in jobs.order_totals_so_far(spark, f"{work}/totals").collect()}
     exp = {r.customer_id: tuple(r)[1:] for r in plans.order_totals_by_customer(spark, sf001).collect()}
     assert got == exp
     # A third run finds nothing new and changes nothing.
-    jobs.run_order_totals(jobs.table_stream(spark, src, schema, max_files_per_trigger=1), table, f"{work}/cp")
-    assert {r.customer_id: tuple(r)[1:] for r in jobs.totals_view(table).collect()} == exp
+    jobs.run_order_totals(jobs.table_stream(spark, src, schema, max_files_per_trigger=1), f"{work}/totals")
+    assert {r.customer_id: tuple(r)[1:] for r in jobs.order_totals_so_far(spark, f"{work}/totals").collect()} == exp
 
 
 def test_employee_stream_restart(spark, sf001):
@@ -64,25 +63,41 @@ def test_employee_stream_restart(spark, sf001):
     paths = _split(f"{sf001}/employee_files.parquet", src, 3, sort_by=["landed_at", "file_id"])
     schema = spark.read.parquet(f"{sf001}/employee_files.parquet").schema
     employees = spark.read.parquet(f"{sf001}/employees.parquet")
-    state = VersionedTable(spark, f"{work}/state", [emp.KEY])
-    target = VersionedTable(spark, f"{work}/target", [emp.KEY])
-    for group in (paths[:1], paths[1:]):
+    # The last exports arrive first.
+    for group in (paths[2:], paths[:2]):
         _arrive(group)
         stream = jobs.table_stream(spark, src, schema, max_files_per_trigger=1)
-        jobs.run_employee_upsert(spark, employees, stream, state, target, f"{work}/cp")
-    got = {r.serial_number: tuple(r)[1:] for r in target.read().collect()}
+        jobs.run_employee_upsert(stream, f"{work}/upsert")
+    got = {r.serial_number: tuple(r)[1:] for r in jobs.employees_so_far(employees, f"{work}/upsert").collect()}
     exp = {r.serial_number: tuple(r)[1:] for r in emp.employee_load(spark, sf001).collect()}
     assert got == exp
 
 
-def test_replayed_batch_changes_nothing(spark):
-    work = fresh_dir(spark, "versioned-test")
-    table = VersionedTable(spark, work)
-    a = spark.createDataFrame([(1, "x")], "k int, v string")
-    b = spark.createDataFrame([(1, "y")], "k int, v string")
-    table.publish(a, 0)
-    table.publish(b, 0)
-    assert [tuple(r) for r in table.read().collect()] == [(1, "x")]
+def _numbers(spark, folder, values):
+    """Let a file of made-up rows (k, v) arrive and consume it."""
+    schema = "k int, v string"
+    os.makedirs(f"{folder}/src", exist_ok=True)
+    path = f"{folder}/src/part-{len(os.listdir(f'{folder}/src')):03d}.parquet"
+    spark.createDataFrame(values, schema).toPandas().astype({"k": "int32"}).to_parquet(path)
+    run_stream(jobs.table_stream(spark, f"{folder}/src", schema), f"{folder}/kept", mode="append")
+
+
+def test_unfinished_batches_are_not_seen_and_run_again(spark):
+    work = fresh_dir(spark, "changes-test")
+    assert read_changes(spark, f"{work}/kept") is None
+    _numbers(spark, work, [(1, "a"), (2, "b")])
+    # What a run left behind that stopped while it wrote its second batch.
+    spark.createDataFrame([(1, "half")], "k int, v string").write.parquet(f"{work}/kept/changes/batch_id=1")
+    assert sorted(map(tuple, newest(read_changes(spark, f"{work}/kept"), ["k"]).collect())) == [(1, "a"), (2, "b")]
+    _numbers(spark, work, [(2, "c"), (3, None)])
+    assert sorted(map(tuple, newest(read_changes(spark, f"{work}/kept"), ["k"]).collect())) == [(1, "a"), (2, "c"), (3, None)]
+
+
+def test_changes_without_their_checkpoint_are_refused(spark):
+    work = fresh_dir(spark, "lost-checkpoint-test")
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(f"{work}/kept/changes/batch_id=0")
+    with pytest.raises(LostCheckpoint):
+        _numbers(spark, work, [(1, "b")])
 
 
 def _first_versions(base):
@@ -95,24 +110,22 @@ def _first_versions(base):
     return versions
 
 
-def test_history_grows_as_files_land(spark, sf001):
+@pytest.mark.parametrize("arrival", [(0, 1, 2, 3), (3, 1, 0, 2)])
+def test_history_is_the_same_in_any_order_of_arrival(spark, sf001, arrival):
     work = fresh_dir(spark, "history-test")
-    src = f"{work}/src"
-    paths = _split(f"{sf001}/employee_files.parquet", src, 3, sort_by=["landed_at", "file_id"])
+    paths = _split(f"{sf001}/employee_files.parquet", f"{work}/src", 4, sort_by=["landed_at", "file_id"])
     schema = spark.read.parquet(f"{sf001}/employee_files.parquet").schema
     employees = spark.read.parquet(f"{sf001}/employees.parquet")
-    history = VersionedTable(spark, f"{work}/history", [emp.KEY, "source_file_id"])
-    landed = VersionedTable(spark, f"{work}/landed")
-    for path in paths:
-        _arrive([path])
-        jobs.run_employee_history(employees, jobs.table_stream(spark, src, schema), history, landed, f"{work}/cp")
-    # An export that landed before the others is refused.
-    shutil.copy(paths[0], f"{src}/late.parquet")
-    with pytest.raises(Exception) as failure:
-        jobs.run_employee_history(employees, jobs.table_stream(spark, src, schema), history, landed, f"{work}/cp")
-    assert jobs.LateExport.__name__ in str(failure.value)
-    # The second and third batch add rows and rewrite none.
-    assert history.version(1).where("source_file_id is null").isEmpty()
+    for n in arrival:
+        _arrive([paths[n]])
+        jobs.run_employee_history(employees, jobs.table_stream(spark, f"{work}/src", schema), f"{work}/history")
+    if arrival[0] == 0:
+        # In landing order no batch stores a record again.
+        stored = read_changes(spark, f"{work}/history").where("source_file_id is not null")
+        assert stored.groupBy(*emp.RECORD).count().where("count > 1").isEmpty()
+        # A repeated export changes nothing.
+        shutil.copy(paths[1], f"{work}/src/again.parquet")
+        jobs.run_employee_history(employees, jobs.table_stream(spark, f"{work}/src", schema), f"{work}/history")
 
     exp = _first_versions(sf001)
     accepted = emp.accepted_records(spark.read.parquet(f"{sf001}/employee_files.parquet")).collect()
@@ -126,17 +139,5 @@ def test_history_grows_as_files_land(spark, sf001):
         for serial, own in exp.items()
         for v, after in zip(own, [*own[1:], None])
     }
-    assert {tuple(r) for r in emp.with_validity(history.read()).collect()} == want
-    assert {tuple(r) for r in jobs.employee_history(spark, sf001).collect()} == want
-
-
-def test_changed_rows_are_merged_and_compacted(spark):
-    table = VersionedTable(spark, fresh_dir(spark, "parts-test"), ["k"])
-    exp = {}
-    for i in range(MOST_PARTS + 3):
-        rows = {i % 5: f"v{i}", None: f"n{i}"}
-        exp |= rows
-        table.publish(spark.createDataFrame([*rows.items()], "k int, v string"), i)
-        assert dict(map(tuple, table.read().collect())) == exp
-    assert table.version(1).count() == 2 and table.version(MOST_PARTS).count() == 6
-    assert table.read(before=1).count() == 2 and table.read(before=0) is None
+    found = [tuple(r) for r in jobs.history_so_far(employees, f"{work}/history").collect()]
+    assert {*found} == want and len(found) == len(want)
