@@ -224,6 +224,9 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass all rules, with the columns of ``docs``."""
-    measured = stored(measure(docs.select("doc_id", "lang", "text")).drop("text"), "measured")
-    return judge(measure(docs), fit_cutoffs(measured, labels)).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that pass all rules, with the columns of ``docs`` as they were."""
+    # Other columns may be named like a measure, so they wait under names of their own.
+    names = [c if c in ("doc_id", "lang", "text") else f"_own{i}" for i, c in enumerate(docs.columns)]
+    measured = stored(measure(docs.toDF(*names)), "measured")
+    kept = judge(measured, fit_cutoffs(measured, labels)).where("kept")
+    return kept.select(*[F.col(name).alias(c) for name, c in zip(names, docs.columns)])

@@ -37,6 +37,10 @@ def test_rules_reject_bad_documents_only_with_enough_labels(spark):
     # The null language has too few labels for a guarantee, so nothing is rejected there.
     assert kept == {n for n in range(4000) if n % 4 > 0 or n % 100 == 0}
     assert quality_rules.keep_good_documents(docs, known.where("false")).count() == 4000
+    # Own columns may be named like measures and verdicts.
+    own = docs.selectExpr("'a' as n_words", "*", "doc_id * 2 as Failed_Rules")
+    found = quality_rules.keep_good_documents(own, known)
+    assert found.dtypes == own.dtypes and {tuple(r)[:1] + tuple(r)[4:] for r in found.collect()} == {("a", 0, 2 * n) for n in kept}
     assert quality_rules.keep_good_documents(docs.where("false"), known).count() == 0
 
 
@@ -49,7 +53,7 @@ def test_strata_with_few_labels_are_proved_together(spark):
         rows.append((n, lang, " ".join(f"w{n * 7 + i}" + ("" if good else "###") for i in range(60)), int(good)))
     rows += [(6000, "xx", rows[0][2], None)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, quality int")
-    measured = quality_rules.measure(docs).drop("text", "quality").localCheckpoint()
+    measured = quality_rules.measure(docs).drop("text", "quality")
     found = quality_rules.fit_cutoffs(measured, docs.select("doc_id", "quality")).collect()
     cutoffs = {r.stratum: r.cutoff for r in found if r.rule == "symbols"}
     assert {*cutoffs} == {"de", "en", "fr"} and cutoffs["de"] == cutoffs["fr"]
