@@ -32,6 +32,10 @@ QUANTISATION_STEPS = 20
 # Share of the pairs just at the threshold that should meet in a table.
 RECALL = 0.99
 CODE_BITS = 64
+# Vectors with a stronger common direction than this (their mean squared distance
+# from the mean) are indexed as if they had no stronger one: links stay right, but
+# fewer are found.
+LEAST_SPREAD = 0.4
 
 
 def learn_rotations(sample: np.ndarray, count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +56,13 @@ def learn_rotations(sample: np.ndarray, count: int, seed: int = 7) -> tuple[np.n
     return mean, np.stack(found)
 
 
+def centred(cosine: float, spread: float) -> float:
+    """The cosine that two unit vectors have once the mean is subtracted.
+
+    Their distance stays, while their squared length falls from 1 to ``spread``."""
+    return 1 - (1 - cosine) / spread
+
+
 def table_plan(rows: int, bits: int, cosine: float) -> tuple[int, int]:
     """(bits of a table's entries, number of tables). Entries are as many as
     there are vectors, and the tables enough for the wanted recall."""
@@ -73,17 +84,19 @@ def _unit_rows(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.divide(rows, norms, out=rows, where=norms > 0), norms[:, 0] > 0
 
 
-def encode_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
-    """``(row, unit, code, keys)`` for every usable vector of (row, embedding)."""
+def encode_vectors(vectors: DataFrame, cosine: float) -> tuple[DataFrame, float]:
+    """``(row, unit, code, keys)`` for every usable vector of (row, embedding), and
+    the spread of the vectors around their mean."""
     usual = vectors.where("size(embedding) > 0").groupBy(F.size("embedding")).count()
     top = usual.orderBy(F.desc("count"), F.desc("size(embedding)")).first()
     size, rows = (top[0], top[1]) if top else (1, 0)
     sample = vectors.where(F.size("embedding") == size).orderBy(F.xxhash64("row"), "row").limit(SAMPLE_ROWS).select("embedding").toArrow()
     known, real = _unit_rows(sample.column(0).combine_chunks(), size)
-    width, tables = table_plan(rows, min(size, CODE_BITS), cosine)
+    known = known[real] if real.any() else np.eye(size)
+    spread = max(LEAST_SPREAD, 1 - float(np.square(known.mean(axis=0)).sum()))
+    width, tables = table_plan(rows, min(size, CODE_BITS), centred(cosine, spread))
     per_code = max(1, min(size, CODE_BITS) // width)
     rotations = max(2, -(-tables // per_code))
-    known = known[real] if real.any() else np.eye(size)
     learned = vectors.sparkSession.sparkContext.broadcast(learn_rotations(known, rotations))
 
     def run(batches):
@@ -114,7 +127,7 @@ def encode_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
 
     return vectors.select("row", "embedding").mapInArrow(
         run, "row long, unit array<double>, code array<long>, keys array<long>"
-    )
+    ), spread
 
 
 def _near(a: Column, b: Column, cosine: float) -> Column:
@@ -146,7 +159,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     rows = stored(
         vectors.select("vec_id", "embedding").withColumn("row", F.monotonically_increasing_id()), "vectors"
     )
-    coded = stored(encode_vectors(rows.select("row", "embedding"), cosine), "vector_codes")
+    coded, spread = encode_vectors(rows.select("row", "embedding"), cosine)
+    coded = stored(coded, "vector_codes")
     entries = coded.select("row", "code", F.explode("keys").alias("key"))
 
     # A ball's radius is half the threshold's angle, less a little for rounding.
@@ -154,7 +168,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     leaders = entries.groupBy("key").agg(F.min(F.struct("row", "code")).alias("leader"))
     met = (
         entries.join(leaders, "key")
-        .where((F.col("row") != F.col("leader.row")) & _near(F.col("code"), F.col("leader.code"), ball))
+        .where((F.col("row") != F.col("leader.row")) & _near(F.col("code"), F.col("leader.code"), centred(ball, spread)))
         .select(F.col("row").alias("a"), F.col("leader.row").alias("b")).distinct()
     )
     joined = stored(
@@ -175,7 +189,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     others = placed.select("key", F.col("ball").alias("_other"), F.col("row").alias("b"), F.col("code").alias("_code"))
     pairs = (
         meeting.join(placed, ["key", "ball"]).join(others, ["key", "_other"])
-        .where(_near(F.col("code"), F.col("_code"), cosine))
+        .where(_near(F.col("code"), F.col("_code"), centred(cosine, spread)))
         .select(F.col("row").alias("a"), "b").distinct()
     )
     links = stored(_cosines(pairs, coded).where(F.col("cosine") >= cosine).select("a", "b"), "vector_links")

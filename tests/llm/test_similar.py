@@ -140,3 +140,21 @@ def test_vectors_at_the_threshold_and_odd_ones(spark):
     true = linked.sum(axis=1) - 1
     assert (counts <= true).all() and counts.sum() >= 0.95 * true.sum()
     assert embedding_links.link_vectors(table.where("false")).count() == 0
+
+
+def test_links_are_found_among_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(5)
+    common = np.eye(64)[0] * 8
+    one = rng.normal(size=(2000, 64)) + common
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    # Each partner is a little nearer than the threshold, in a direction like that of other vectors.
+    away = rng.normal(size=one.shape)
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    matrix = np.concatenate([one, 0.905 * one + math.sqrt(1 - 0.905**2) * away])
+    true = (matrix @ matrix.T >= 0.9).sum(axis=1) - 1
+    assert 0.4 < np.median(one @ one.T) < 0.6 and true.sum() >= 4000
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    found = dict(embedding_links.link_vectors(table).select("vec_id", "n_links").collect())
+    counts = np.array([found[n] for n in range(len(matrix))])
+    assert (counts <= true).all() and counts.sum() >= 0.95 * true.sum()
