@@ -70,3 +70,16 @@ def reachability(edges: DataFrame, sources: DataFrame | None = None) -> DataFram
         closure = cut_lineage(closure.unionByName(fresh))
         frontier = fresh
     return closure
+
+
+def cyclic_graphs(edges: DataFrame) -> DataFrame:
+    """``(graph)`` for each graph whose directed edges ``(graph, u, v)`` hold a cycle.
+
+    Edges from nodes that nothing leads to are taken away until none is left to
+    take; only cycles and what follows them remain."""
+    left, before = cut_lineage(edges.select("graph", "u", "v").distinct()), None
+    while (count := left.count()) not in (0, before):
+        before = count
+        entered = left.select("graph", F.col("v").alias("u")).distinct()
+        left = cut_lineage(left.join(entered, ["graph", "u"], "left_semi"))
+    return left.select("graph").distinct()

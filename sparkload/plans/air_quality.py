@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import contextlib
 import sys
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from sparkload.functions import dates
 from sparkload.operators import hourly, periods, spatial
 from sparkload.operators.graph import connected_components
-from sparkload.session import fresh_dir, read_table
+from sparkload.session import cut_lineage, fresh_dir, read_table
 from sparkload.sources import files as io
 
 MEASURES = hourly.MEASURES
 HOUR = 3600
+# Snapshots that are written at the same time.
+WRITERS = 8
 
 
 def _responses(spark: SparkSession, base: str) -> DataFrame:
@@ -560,6 +563,44 @@ def snapshot_rerun(spark: SparkSession, base: str, from_ds: str | None = None, t
     return rerun_snapshots(spark, _responses(spark, base), fresh_dir(spark, "snapshot_rerun"), from_ds, to_ds)
 
 
+def refresh_snapshots(spark: SparkSession, replies: DataFrame, folder: str) -> DataFrame:
+    """Bring ``{folder}/air_quality_<yyyyMMdd>.parquet`` up to date with all replies.
+
+    Only dates whose rows differ from their snapshot are written. Returns, per
+    date, the snapshot's location in the folder and what was done."""
+    staged = fresh_dir(spark, "snapshot_rows")
+    io.write_dated_snapshot(snapshot_rows(replies).drop("request_id"), staged)
+    rows = io.read_snapshots(spark, staged)
+    stations = rows.groupBy("ds").agg(F.countDistinct("location_id").alias("n_stations"))
+    report = io.snapshot_prints(rows, "ds").join(stations, "ds")
+    location = F.concat(F.lit("air_quality_"), F.date_format("ds", "yyyyMMdd"), F.lit(".parquet"))
+    known = F.lit(None).cast("struct<n:bigint,print:decimal(30,0)>")
+    if io.path_exists(spark, folder):
+        stored = spark.read.schema(rows.drop("ds").schema).option("recursiveFileLookup", True).parquet(folder)
+        day = F.to_date(F.regexp_extract("_metadata.file_path", r"air_quality_(\d{8})[.]parquet/[^/]*$", 1), "yyyyMMdd")
+        prints = io.snapshot_prints(stored.withColumn("ds", day), "ds").select("ds", F.struct("n", "print").alias("known"))
+        report, known = report.join(prints, "ds", "left"), F.col("known")
+    same = known.eqNullSafe(F.struct("n", "print"))
+    action = F.when(known.isNull(), "new").when(same, "kept").otherwise("rewritten")
+    # Taken before anything is written, as it reads what is there.
+    report = cut_lineage(report.select("ds", location.alias("location"), F.col("n").alias("n_rows"), "n_stations", action.alias("action")))
+
+    def write(day) -> None:
+        rows.where(F.col("ds") == F.lit(day.ds)).drop("ds").write.mode("overwrite").parquet(f"{folder}/{day.location}")
+
+    with ThreadPool(WRITERS) as pool:
+        pool.map(write, report.where("action <> 'kept'").select("ds", "location").collect())
+    return report
+
+
+def snapshot_refresh(spark: SparkSession, base: str, as_of: str = "2025-10-15 00:00:00") -> DataFrame:
+    """Snapshots from the replies before ``as_of`` (UTC), refreshed with all later ones."""
+    folder, replies = fresh_dir(spark, "snapshot_refresh"), _responses(spark, base)
+    early = dates.utc_wall_clock(F.col("fetched_at")) < F.lit(as_of).cast("timestamp_ntz")
+    refresh_snapshots(spark, replies.where(early), folder)
+    return refresh_snapshots(spark, replies, folder)
+
+
 class RejectedReplies(RuntimeError):
     """Replies with a status other than 2xx, where the job was told to stop on them."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkload.functions import dates
 from sparkload.operators import periods
 from sparkload.operators import tasklogs as tl
-from sparkload.operators.graph import reachability
+from sparkload.operators.graph import cyclic_graphs, reachability
 from sparkload.session import cut_lineage, fresh_dir, read_table
 
 
@@ -398,6 +398,77 @@ def downstream_impact(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def recovery_waves(failed: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(dag_id, tasks, task_id, reason, wave)``: what to run again after ``tasks`` failed.
+
+    ``failed`` has distinct (dag_id, tasks), of jobs without a cycle. All that can be reached from a failed
+    task is in the plan, so the longest path to a task starts at a failed one, and
+    following all paths step by step gives both the plan and its waves."""
+    edges = edges.select(F.col("graph").alias("dag_id"), F.col("u").alias("task_id"), F.col("v").alias("_next"))
+    reached = ends = cut_lineage(failed.select("dag_id", "tasks", F.explode("tasks").alias("task_id"), F.lit(1).alias("wave")))
+    while not ends.isEmpty():
+        ends = cut_lineage(
+            ends.join(edges, ["dag_id", "task_id"])
+            .select("dag_id", "tasks", F.col("_next").alias("task_id"), (F.col("wave") + 1).alias("wave")).distinct()
+        )
+        reached = reached.unionByName(ends)
+    return reached.groupBy("dag_id", "tasks", "task_id").agg(
+        F.when(F.min("wave") == 1, "failed").otherwise("downstream").alias("reason"), F.max("wave").alias("wave")
+    )
+
+
+def run_recovery_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Per run with failed tasks, the tasks to run again in waves that respect dependencies."""
+    final = tl.instances(attempts(spark, base)).where(F.col("final_status") != "ok")
+    # A run's failed tasks are at most the tasks of its job. Runs that failed alike share a plan.
+    runs = cut_lineage(final.groupBy("dag_id", "run_id").agg(F.array_sort(F.collect_set("task_id")).alias("tasks")))
+    edges = cut_lineage(_edges(spark, base).where("u is not null"))
+    runs = runs.join(cyclic_graphs(edges).withColumnRenamed("graph", "dag_id"), "dag_id", "left_anti")
+    plans = recovery_waves(runs.select("dag_id", "tasks").distinct(), edges)
+    return runs.join(plans, ["dag_id", "tasks"]).select("dag_id", "run_id", "task_id", "reason", "wave")
+
+
+def incidents(atts: DataFrame, gap: timedelta) -> DataFrame:
+    """Failed attempts of all jobs, grouped where they lie no more than ``gap`` apart.
+
+    Attempts that start within one slot as long as ``gap`` always belong together.
+    So only slots are put in order, of which there are no more than the time span
+    has room for, however many attempts there are."""
+    length = max(1, gap // timedelta(microseconds=1))
+    bad = atts.where(F.col("status").isin("failed", "killed")).select(
+        (F.unix_micros("start_ts") - F.pmod(F.unix_micros("start_ts"), F.lit(length))).alias("slot"),
+        "dag_id", "run_id", "exc_type", "start_ts", "end_ts",
+    )
+    bad = cut_lineage(
+        bad.groupBy("slot", "dag_id", "run_id", "exc_type").agg(
+            F.count("*").alias("n"), F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
+        )
+    )
+    slots = bad.groupBy("slot").agg(F.min("start_ts").alias("first"), F.max("end_ts").alias("last"))
+    in_order = Window.orderBy("slot")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.unix_micros("first") - F.unix_micros(reached) > gap // timedelta(microseconds=1), F.lit(True))
+    slots = slots.withColumn("opens", opens.cast("int")).select("slot", F.sum("opens").over(in_order).alias("incident"))
+    placed = bad.join(slots, "slot")
+    causes = (
+        placed.where("exc_type is not null").groupBy("incident", "exc_type").agg(F.sum("n").alias("n"))
+        .groupBy("incident").agg(F.min_by("exc_type", F.struct(-F.col("n"), "exc_type")).alias("top_exc_type"))
+    )
+    return (
+        placed.groupBy("incident").agg(
+            F.min("start_ts").alias("incident_start"), F.max("end_ts").alias("incident_end"),
+            F.sum("n").alias("n_attempts"), F.countDistinct("dag_id", "run_id").alias("n_runs"),
+            F.countDistinct("dag_id").alias("n_jobs"),
+        )
+        .join(causes, "incident", "left").drop("incident")
+    )
+
+
+def failure_incidents(spark: SparkSession, base: str, gap: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Times at which attempts failed close together, which tells shared outages from single faults."""
+    return incidents(attempts(spark, base), gap)
+
+
 def dag_critical_path(spark: SparkSession, base: str) -> DataFrame:
     """Per run, the chain of dependent logged tasks with the largest total time.
 

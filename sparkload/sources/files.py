@@ -130,6 +130,14 @@ def write_dated_snapshot(df: DataFrame, base: str, ds_col: str = "ds") -> None:
     )
 
 
+def snapshot_prints(rows: DataFrame, *by: str) -> DataFrame:
+    """Count and order-free fingerprint of the rows per ``by``; equal rows have equal ones."""
+    columns = sorted(c for c in rows.columns if c not in by)
+    # A hash skips NULLs, so which columns are NULL is hashed too.
+    digest = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return rows.groupBy(*by).agg(F.count("*").alias("n"), F.sum(digest.cast("decimal(20,0)")).alias("print"))
+
+
 def read_snapshots(spark: SparkSession, base: str, ds_col: str = "ds") -> DataFrame:
     """All dated snapshots under ``base``, with ``ds`` as a date column."""
     df = spark.read.option("basePath", base).parquet(base)
