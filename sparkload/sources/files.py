@@ -145,16 +145,18 @@ def read_snapshots(spark: SparkSession, base: str, ds_col: str = "ds") -> DataFr
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Make catalog table ``name`` show the Parquet data at ``path``.
+    """Make ``name`` show the Parquet data at ``path``, as a view in the catalog.
 
-    The table only refers to the folder, so what it showed before stays on disk."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path, "parquet")
+    A view is replaced in one step, so a reader sees the old rows or the new ones
+    and never a missing table. What it showed before stays on disk. A stored table
+    of that name is left alone, and the call fails."""
+    quoted = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
     return spark.table(name)
 
 
 def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Write ``df`` to the new folder ``path`` and make it catalog table ``name``,
-    replacing the table's rows and schema."""
+    """Write ``df`` to the new folder ``path`` and make ``name`` show it, with its
+    rows and schema."""
     df.write.parquet(path)
     return point_table(df.sparkSession, name, path)
