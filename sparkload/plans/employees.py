@@ -27,6 +27,7 @@ from sparkload.operators import csvtext
 from sparkload.operators.hourly import is_success
 from sparkload.session import fresh_dir, read_table
 from sparkload.sources import files as io
+from sparkload.sources import keyed
 
 KEY = "serial_number"
 UPDATED = ["employee_markme", "description", "leave_days"]
@@ -202,6 +203,18 @@ def employee_load_distinct(spark: SparkSession, base: str) -> DataFrame:
     return employee_load_pipeline(spark, _employees(spark, base), _files(spark, base), work, strict=False)
 
 
+def employee_keyed_upsert(spark: SparkSession, base: str, parts: int = 64) -> DataFrame:
+    """The employee table after every landed export, kept in hash partitions of
+    which a load rewrites only those that hold its serial numbers."""
+    work = fresh_dir(spark, "employee_keyed_upsert")
+    keyed.create_keyed(_employees(spark, base).select(*[c for c, _ in COLUMNS]), f"{work}/employees", KEY, parts)
+    # Parsed once, as the upsert reads its changes twice.
+    accepted_records(_files(spark, base)).write.parquet(f"{work}/staging")
+    staged = spark.read.parquet(f"{work}/staging")
+    keyed.upsert_keyed(staged, f"{work}/employees", KEY, parts, apply_files, f"{work}/merged")
+    return keyed.read_keyed(spark, f"{work}/employees", parts)
+
+
 def employees_as_of(spark: SparkSession, base: str, as_of: str = "2025-10-15 00:00:00") -> DataFrame:
     """The employee table as it stood at ``as_of`` (UTC)."""
     files = _files(spark, base).where(dates.utc_wall_clock(F.col("landed_at")) <= F.lit(as_of).cast("timestamp_ntz"))
