@@ -47,6 +47,45 @@ def each_batch(fn):
     return run
 
 
+def scanner(step, end):
+    """A table function's handler that keeps only ``step``'s state between rows."""
+
+    class Scanner:
+        def __init__(self):
+            self.state = None
+
+        def eval(self, row):
+            self.state, out = step(self.state, row)
+            yield from out
+
+        def terminate(self):
+            yield from end(self.state)
+
+    return Scanner
+
+
+def alarm_steps(on: float, off: float):
+    """Step and end functions that join readings in time order to alarms: one starts
+    at a value of ``on`` or more and ends at the first value below ``off``."""
+
+    def step(alarm, reading):
+        value = reading["value"]
+        if value is None:
+            return alarm, []
+        if alarm is None:
+            started = (reading["location_id"], reading["time"], None, 1, value)
+            return (started if value >= on else None), []
+        station, start, _, n, peak = alarm
+        if value < off:
+            return None, [(station, start, reading["time"], n, peak)]
+        return (station, start, None, n + 1, max(peak, value)), []
+
+    def end(alarm):
+        return [] if alarm is None else [alarm]
+
+    return step, end
+
+
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
     """``(status, body, error)`` of one GET request; network failures become an
     error text instead of an exception, so one bad URL does not fail a task."""

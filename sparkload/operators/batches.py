@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.functions import udtf
 
 from sparkload.functions import pyudfs
 
@@ -31,3 +33,18 @@ def map_batches(
     partitions, so the work spreads over the cluster with the input."""
 
     return df.mapInPandas(pyudfs.each_batch(fn), schema)
+
+
+def scan_function(
+    step: Callable[[Any, Row], tuple[Any, Iterable[tuple]]],
+    end: Callable[[Any], Iterable[tuple]],
+    schema: str,
+):
+    """A table function that scans the rows of each partition of its argument in order.
+
+    ``step(state, row)`` returns the next state and any rows of ``schema`` to give out;
+    ``end(state)`` returns the last ones. The state starts as None, and only it is kept in
+    memory. Call the function with ``df.asTable().partitionBy(...).orderBy(...)``, or
+    register it with ``spark.udtf.register(name, ...)`` and call it from SQL as
+    ``SELECT * FROM name(TABLE(t) PARTITION BY ... ORDER BY ...)``."""
+    return udtf(pyudfs.scanner(step, end), returnType=schema)

@@ -19,8 +19,8 @@ from multiprocessing.pool import ThreadPool
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkload.functions import dates
-from sparkload.operators import hourly, periods, spatial
+from sparkload.functions import dates, pyudfs
+from sparkload.operators import batches, hourly, periods, spatial
 from sparkload.operators.graph import connected_components
 from sparkload.session import cut_lineage, fresh_dir, read_table
 from sparkload.sources import files as io
@@ -207,6 +207,25 @@ def aq_alert_episodes(spark: SparkSession, base: str, threshold: float = 150.0,
     )
 
 
+ALARM = "location_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_readings int, peak double"
+
+
+def alarms(values: DataFrame, on: float, off: float) -> DataFrame:
+    """Alarms over ``(location_id, time, value)`` that start at ``on`` and hold until a
+    value falls below ``off``, so that values around one limit don't raise many. An alarm
+    that still holds has no ``ended_at``; NULL values change nothing."""
+    if off > on:
+        raise ValueError("an alarm can't end above the value that starts it")
+    scan = batches.scan_function(*pyudfs.alarm_steps(on, off), ALARM)
+    return scan(values.asTable().partitionBy("location_id").orderBy("time"))
+
+
+def aq_pm25_alarms(spark: SparkSession, base: str, on: float = 35.0, off: float = 25.0) -> DataFrame:
+    """PM2.5 alarms per station with separate limits for their start and end."""
+    r = readings(spark, base)
+    return alarms(r.select("location_id", "time", F.col("pm2_5").cast("double").alias("value")), on, off)
+
+
 def _station_hours(r: DataFrame) -> DataFrame:
     """Every whole hour from each station's first to last reading time."""
     span = r.groupBy("location_id").agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkload.functions import dates
-from sparkload.operators import periods
+from sparkload.operators import calendars, periods
 from sparkload.operators import tasklogs as tl
 from sparkload.operators.graph import cyclic_graphs, reachability
 from sparkload.session import cut_lineage, fresh_dir, read_table
@@ -469,6 +469,23 @@ def failure_incidents(spark: SparkSession, base: str, gap: timedelta = timedelta
     return incidents(attempts(spark, base), gap)
 
 
+def failures_per_shift(spark: SparkSession, base: str, shifts: str = "0 6,14,22 * * 1-5") -> DataFrame:
+    """Task attempts that ended in each on-call shift, and how many of them failed.
+
+    Shifts begin at the times of the cron schedule ``shifts`` (UTC); by default the
+    last one of a week runs on until Monday."""
+    ended = attempts(spark, base).select("dag_id", "status", "end_ts", F.lit(shifts).alias("schedule"))
+    bad = F.col("status") != "ok"
+    return (
+        calendars.cron_periods(ended, "end_ts")
+        .groupBy(F.col("period_start").alias("shift_start"), F.col("period_end").alias("shift_end"))
+        .agg(
+            F.count("*").alias("n_attempts"), F.count_if(bad).alias("n_failed"),
+            F.count_distinct(F.when(bad, F.col("dag_id"))).alias("n_failed_jobs"),
+        )
+    )
+
+
 def dag_critical_path(spark: SparkSession, base: str) -> DataFrame:
     """Per run, the chain of dependent logged tasks with the largest total time.
 
