@@ -47,6 +47,19 @@ def each_batch(fn):
     return run
 
 
+def quote_parity(batches):
+    """Number the lines of each block, and tell for each whether an odd number of
+    quotes lies before it in its block. Lines of a block follow one another."""
+    current, line_no, inside = None, 0, 0
+    for batch in batches:
+        for key, part in batch.groupby(["file", "block"], sort=False):
+            if key != current:
+                current, line_no, inside = key, 0, 0
+            total = part["odd"].cumsum() + inside
+            yield part.assign(line_no=range(line_no, line_no + len(part)), inside=(total - part["odd"]) % 2)
+            line_no, inside = line_no + len(part), int(total.iloc[-1]) % 2
+
+
 def scanner(step, end):
     """A table function's handler that keeps only ``step``'s state between rows."""
 
