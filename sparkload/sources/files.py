@@ -147,11 +147,13 @@ def read_snapshots(spark: SparkSession, base: str, ds_col: str = "ds") -> DataFr
 def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Make ``name`` show the Parquet data at ``path``, as a view in the catalog.
 
-    A view is replaced in one step, so a reader sees the old rows or the new ones
+    An existing view is altered in one step, so a reader sees the old rows or the new ones
     and never a missing table. What it showed before stays on disk. A stored table
     of that name is left alone, and the call fails."""
     quoted = path.replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
+    # CREATE OR REPLACE drops the old view before it creates the new one.
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
     return spark.table(name)
 
 
