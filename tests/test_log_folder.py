@@ -40,3 +40,12 @@ def test_batch_and_stream_read_the_same_records(spark, tmp_path):
     late.parent.mkdir()
     late.write_text(json.dumps(LINE) + "\n")
     assert len(take("second")) == len(rows) + 1
+
+
+def test_driver_lists_no_log_files(spark, tmp_path):
+    for n in range(3):
+        folder = tmp_path / f"dag_id=j/run_id=r/task_id={n}"
+        folder.mkdir(parents=True)
+        (folder / "attempt=1.log").write_text(json.dumps(LINE) + "\n")
+    found = logs.read_log_folder(spark, f"file:{tmp_path}")
+    assert found.inputFiles() == [] and sorted(r.task_id for r in found.collect()) == ["0", "1", "2"]
