@@ -14,11 +14,9 @@ the exact count, made on the words themselves, drops again.
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,12 +31,16 @@ LONGEST = 4
 # A phrase is left out if a longer one around it has this percentage of its occurrences.
 COVERED_PERCENT = 80
 KEPT = 2000
-MOST_WORDS = 1 << 20
 # Phrases are counted over about this much text before they leave a task.
 READ_BYTES = 3 << 20
 
-# Lower case, with every sign that ends a piece of text turned into a line feed.
-_PIECES = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Lower case, with tabs as spaces and every sign that ends a piece of text as a line feed.
+_PIECES = bytes(
+    10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256)
+)
+# What stands between the words of several texts: nothing (after a second space), the end
+# of a piece and the end of a text. No word is one of these.
+_MARKS = (b"", b"\n", b"\r")
 
 
 class PhraseReader:
@@ -49,30 +51,22 @@ class PhraseReader:
 
         self.digest = xxh64_intdigest
         self.langs, self.lang_hashes = Codes(), np.zeros(0, np.uint64)
-        self.clear()
-
-    def clear(self) -> None:
-        self.codes, self.words, self.hashes = Codes(), [], np.zeros(0, np.uint64)
 
     def read(self, texts: list[bytes | None], langs: list[str], shards: list[int]) -> None:
-        if len(self.codes) > MOST_WORDS:
-            self.clear()
-        pieces, rows = [], []
-        for row, text in enumerate(texts):
-            for piece in (text or b"").translate(_PIECES).split(b"\n"):
-                if words := piece.split():
-                    pieces.append(words)
-                    rows.append(row)
-        lengths = np.array([len(p) for p in pieces], np.int64)
-        self.code = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(pieces)), np.int64, lengths.sum())
-        new = self.codes.since(len(self.words))
-        self.words += new
-        self.hashes = np.append(self.hashes, np.array([self.digest(w) for w in new], np.uint64))
+        # Arrow splits the texts and numbers the distinct words, so that only these are hashed.
+        joined = b" \r ".join((t or b"").translate(_PIECES) for t in texts).replace(b"\n", b" \n ")
+        found = pc.split_pattern(pa.array([joined], pa.large_binary()), " ").flatten().dictionary_encode()
+        self.words = found.dictionary
+        self.hashes = np.fromiter(map(self.digest, self.words.to_numpy(zero_copy_only=False)), np.uint64, len(self.words))
+        code = found.indices.to_numpy().astype(np.int64)
+        nothing, piece_end, text_end = (code == pc.index(self.words, mark).as_py() for mark in _MARKS)
+        word = ~(nothing | piece_end | text_end)
+        self.code = code[word]
         langs = np.array([self.langs[lang] for lang in langs], np.int64)
         new = self.langs.since(len(self.lang_hashes))
         self.lang_hashes = np.append(self.lang_hashes, np.array([self.digest(lang) for lang in new], np.uint64))
-        row = np.repeat(np.array(rows, np.int64), lengths)
-        self.piece = np.repeat(np.arange(len(pieces)), lengths)
+        row = np.cumsum(text_end)[word]
+        self.piece = np.cumsum(piece_end | text_end)[word]
         self.lang, self.shard = langs[row], np.array(shards, np.uint64)[row]
 
     def phrases(self, longest: int):
@@ -134,9 +128,14 @@ def count_phrases(docs: DataFrame, candidates: KeyFilter, support: int) -> DataF
         for batch in batches:
             for part in byte_slices(batch, "text", READ_BYTES):
                 reader.read(as_bytes(part, "text"), part.column(1).to_pylist(), part.column(2).to_pylist())
+                names = pa.array(reader.langs.since(0), pa.string())
+
+                def rows(langs, length, phrases, n):
+                    columns = [names.take(pa.array(langs)), pa.array(np.full(len(n), length, np.int32)), phrases, pa.array(n)]
+                    return pa.RecordBatch.from_arrays(columns, ["lang", "length", "phrase", "f"])
+
                 langs, totals = np.unique(reader.lang, return_counts=True)
-                names = reader.langs.since(0)
-                rows = [(names[lang], 0, b"", n) for lang, n in zip(langs.tolist(), totals.tolist())]
+                yield rows(langs, 0, pa.array([""] * len(langs), pa.string()), totals)
                 # Equal phrases get equal numbers: the number of all but the last word, then that word's.
                 number = np.full(len(reader.code), -1)
                 known = reader.lang
@@ -148,14 +147,10 @@ def count_phrases(docs: DataFrame, candidates: KeyFilter, support: int) -> DataF
                     _, where, which, n = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
                     known = number.copy()
                     known[first] = which
-                    for i, count in zip(first[where].tolist(), n.tolist()):
-                        phrase = b" ".join(reader.words[c] for c in reader.code[i : i + length].tolist())
-                        rows.append((names[reader.lang[i]], length, phrase, count))
-                columns = list(zip(*rows)) or [()] * 4
-                types = (pa.string(), pa.int32(), pa.binary(), pa.int64())
-                arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-                arrays[2] = arrays[2].cast(pa.string())
-                yield pa.RecordBatch.from_arrays(arrays, ["lang", "length", "phrase", "f"])
+                    at = first[where]
+                    parts = [reader.words.take(pa.array(reader.code[at + i])) for i in range(length)]
+                    phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.string())
+                    yield rows(reader.lang[at], length, phrases, n)
 
     found = docs.select("text", "lang", "shard").mapInArrow(emit, "lang string, length int, phrase string, f long")
     return found.groupBy("lang", "length", "phrase").agg(F.sum("f").alias("f")).where(f"length = 0 or f >= {support}")

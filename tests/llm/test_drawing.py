@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import sys
 from collections import Counter
 from zlib import crc32
 
@@ -120,6 +121,20 @@ def test_collocations(spark, support, kept):
     assert {tuple(r) for r in collocations.collocations(frame, support, kept).collect()} == expected
 
 
+def test_repeated_phrases_take_no_more_python_calls():
+    def calls(text):
+        reader, seen = collocations.PhraseReader(), []
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            reader.read([text], ["en"], [0])
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    calls(b"warm up")
+    assert calls(b"one two. " * 1000) == calls(b"one two. ")
+
+
 def test_collocations_of_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert collocations.collocations(none).collect() == []
