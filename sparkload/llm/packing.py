@@ -27,6 +27,8 @@ from sparkload.session import read_table
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "byte_bpe_50k"
 END_OF_DOCUMENT = 0
+# Tokens and their places take many times the memory of the text while they are put together.
+SLICE_BYTES = 1 << 20
 # A length with more pieces than this is numbered in several shares.
 SHARE_ROWS = 100_000
 FIT_STEPS = 300
@@ -86,7 +88,6 @@ def token_pieces(df: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
 
     with open(f"{tokenizer}.json", encoding="utf-8") as file:
         files = df.sparkSession.sparkContext.broadcast((file.read(), read_ranks(f"{tokenizer}.tiktoken")))
-    fields = "piece int, start long, length long, tokens binary"
 
     def start():
         table = PieceTable(LibraryEncoder(*files.value))
@@ -116,7 +117,8 @@ def token_pieces(df: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
         return cut
 
     kept = df.drop("piece", "start", "length", "tokens")
-    cut = add_columns(kept, "_pieces array<struct<piece:int,start:bigint,length:bigint,tokens:binary>>", start, text)
+    fields = "_pieces array<struct<piece:int,start:bigint,length:bigint,tokens:binary>>"
+    cut = add_columns(kept, fields, start, text, SLICE_BYTES)
     return cut.select(*[c for c in kept.columns if c != text], F.inline("_pieces"))
 
 

@@ -3,9 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparkload.llm import packing, shingle_join
+from sparkload.llm.columns import BATCH_CONF, stored
 
 
 def similarity(a, b, size):
@@ -36,3 +39,14 @@ def test_packed_sequences_hold_the_tokens_of_every_text(spark):
         assert len(tokens) == row.length and row.offset + row.length <= packing.SEQUENCE_TOKENS
         found[row.doc_id] += tokens
     assert found == {n: [*library.encode(t, add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for n, t in texts.items()}
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 20_000).alias("text"))
+    found = stored(texts.mapInArrow(sizes, "size long"), "sizes").collect()
+    assert sum(r.size for r in found) >= 40_000_000 and max(r.size for r in found) < 12_000_000
+    assert spark.conf.get(BATCH_CONF, None) is None
