@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sparkload.llm.columns import Codes, add_columns, gather_runs, lists
-from sparkload.llm.pieces import WORD_PATTERN, PieceTable
+from sparkload.llm.pieces import WORD_PATTERN, encode_texts
 from sparkload.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -148,15 +148,15 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
 
 
 class ReplayEncoder:
-    """Encodes lists of pieces, replaying the merges over their distinct words."""
+    """Encodes arrays of pieces, replaying the merges over their distinct words."""
 
     def __init__(self, merges: Merges, pattern: str = WORD_PATTERN):
         self.merges = merges
         self.split = regex.compile(pattern).findall
 
-    def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, found, sizes = Codes(), [], []
-        for piece in pieces:
+        for piece in pieces.to_numpy(zero_copy_only=False):
             parts = self.split(piece.decode())
             found += map(words.__getitem__, parts)
             sizes.append(len(parts))
@@ -184,8 +184,8 @@ def encode(df: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
     merges = df.sparkSession.sparkContext.broadcast(Merges(read_ranks(rank_file)))
 
     def start():
-        table = PieceTable(ReplayEncoder(merges.value))
-        return lambda texts: [lists(*table.encode_texts(texts))]
+        encoder = ReplayEncoder(merges.value)
+        return lambda texts: [lists(*encode_texts(encoder, texts))]
 
     return add_columns(df, "ids array<int>", start, text, REPLAY_BYTES)
 

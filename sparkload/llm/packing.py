@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkload.llm.columns import add_columns, gather_runs, stored
-from sparkload.llm.pieces import WORD_PATTERN, PieceTable
+from sparkload.llm.pieces import WORD_PATTERN, encode_texts
 from sparkload.session import read_table
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "byte_bpe_50k"
 END_OF_DOCUMENT = 0
 # Tokens and their places take many times the memory of the text while they are put together.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 # A length with more pieces than this is numbered in several shares.
 SHARE_ROWS = 100_000
 FIT_STEPS = 300
@@ -38,6 +39,20 @@ FILLERS = 16
 
 # ---------------------------------------------------------------- tokens
 
+def simple_pieces(pieces: pa.Array) -> np.ndarray:
+    """Which pieces are one space and a word of characters up to U+04FF without ``<|``."""
+    ends = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
+    # Two more bytes stand for those that an empty last piece lacks.
+    data = np.append(np.frombuffer(pieces.buffers()[2] or b"", np.uint8)[: ends[-1]], np.zeros(2, np.uint8))
+    odd = (data >= 0xD4) | (data == ord(" "))
+    odd[:-1] |= (data[:-1] == ord("<")) & (data[1:] == ord("|"))
+    before = np.concatenate([[0], np.cumsum(odd, dtype=np.int32)])
+    first, second = data[ends[:-1]], data[ends[:-1] + 1]
+    # Controls, and the white space that begins with the byte C2, may belong to the space.
+    word = (np.diff(ends) > 1) & (second > ord(" ")) & (second != 0xC2)
+    return (first == ord(" ")) & word & (before[ends[1:]] - before[ends[:-1]] == 1)
+
+
 class LibraryEncoder:
     """Ids as the ``tokenizers`` library gives them for a byte-level BPE file.
 
@@ -55,23 +70,22 @@ class LibraryEncoder:
         self.opens = np.zeros(max(ranks.values()) + 1, bool)
         self.opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
 
-    def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids: list = [None] * len(pieces)
-        plain, other = [], []
-        for n, piece in enumerate(pieces):
-            simple = piece.isascii() or max(piece) < 0xD4
-            joinable = piece.count(b" ") == 1 and piece[:1] == b" " and len(piece) > 1
-            (plain if simple and joinable and b"<|" not in piece else other).append(n)
-        # Each plain piece begins with its only space, which shows where its ids begin.
-        for a in range(0, len(plain), 1000):
-            run = plain[a : a + 1000]
-            flat = np.array(self.fast.encode_ordinary(b"".join([pieces[n] for n in run]).decode()), np.int32)
-            for n, own in zip(run, np.split(flat, np.flatnonzero(self.opens[flat])[1:])):
-                ids[n] = own
-        found = self.exact.encode_batch_fast([pieces[n].decode() for n in other], add_special_tokens=False)
-        for n, encoding in zip(other, found):
-            ids[n] = np.array(encoding.ids, np.int32)
-        return np.concatenate([np.zeros(0, np.int32), *ids]), np.array([len(i) for i in ids], np.int64)
+    def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        simple = simple_pieces(pieces)
+        # Each simple piece begins with its only space, which shows where its ids begin.
+        text = b"".join(pieces.filter(pa.array(simple)).to_numpy(zero_copy_only=False)).decode()
+        flat = self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        begins = np.flatnonzero(self.opens[flat])
+        others = [piece.decode() for piece in pieces.filter(pa.array(~simple)).to_pylist()]
+        found = [e.ids for e in self.exact.encode_batch_fast(others, add_special_tokens=False)]
+
+        counts = np.zeros(len(pieces), np.int64)
+        counts[simple] = np.diff(begins, append=len(flat))
+        counts[~simple] = [len(ids) for ids in found]
+        starts = np.zeros(len(pieces), np.int64)
+        starts[simple] = begins
+        starts[~simple] = len(flat) + np.cumsum(counts[~simple]) - counts[~simple]
+        return gather_runs(np.concatenate([flat, np.array([*chain(*found)], np.int32)]), starts, counts), counts
 
 
 def token_pieces(df: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, text: str = "text") -> DataFrame:
@@ -90,10 +104,10 @@ def token_pieces(df: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
         files = df.sparkSession.sparkContext.broadcast((file.read(), read_ranks(f"{tokenizer}.tiktoken")))
 
     def start():
-        table = PieceTable(LibraryEncoder(*files.value))
+        encoder = LibraryEncoder(*files.value)
 
         def cut(texts):
-            ids, counts = table.encode_texts(texts)
+            ids, counts = encode_texts(encoder, texts)
             sizes = counts + 1
             ends = np.cumsum(sizes)
             flat = np.full(ends[-1], END_OF_DOCUMENT, "<u4")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from sparkload.llm.columns import Codes, gather_runs
@@ -22,46 +24,42 @@ _RUN = re.compile(
     rb" (?:[\x09-\x0D\x1C-\x20]|\xC2[\x85\xA0]|\xE1\x9A\x80|\xE2\x80[\x80-\x8A\xA8\xA9\xAF]|\xE2\x81\x9F|\xE3\x80\x80|$)"
 )
 _PIECE = regex.compile(r"\s*\S+|\s+")
-MOST_PIECES = 1_000_000
 
 
-class PieceTable:
-    """The distinct pieces that a task has seen, with the ids of each.
+def distinct_pieces(texts: list[bytes | None]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct pieces of some texts, the numbers of the pieces of all texts
+    one after another, and how many of them each text has."""
+    plain = [t if t and not _RUN.search(t) else b"" for t in texts]
+    words = pc.split_pattern(pa.array(plain, pa.large_binary()), " ")
+    coded = words.flatten().dictionary_encode()
+    numbers = coded.indices.to_numpy().astype(np.int64)
+    bounds = words.offsets.to_numpy()
+    known = len(coded.dictionary)
 
-    ``encode`` takes a list of new pieces and returns (ids of all, number of
-    ids of each). A full table starts anew between slices, which bounds memory
-    and changes no result."""
+    # No space stands before the first word of a text, so it is a piece of its own.
+    numbers[bounds[:-1]] = known + np.arange(len(texts))
+    others = [t.split(b" ", 1)[0] for t in plain]
+    runs = [n for n, t in enumerate(texts) if t and not plain[n]]
+    sizes = np.diff(bounds)
+    if runs:
+        codes, rows = Codes(), np.split(numbers, bounds[1:-1])
+        for n in runs:
+            found = _PIECE.findall(texts[n].decode())
+            rows[n] = np.array([*map(codes.__getitem__, found)], np.int64) + known + len(texts)
+        others += [piece.encode() for piece in codes]
+        numbers, sizes = np.concatenate(rows), np.array([len(r) for r in rows], np.int64)
+    spaced = pc.binary_join_element_wise(pa.scalar(b"", pa.large_binary()), coded.dictionary, pa.scalar(b" ", pa.large_binary()))
+    return pa.concat_arrays([spaced, pa.array(others, pa.large_binary())]), numbers, sizes
 
-    def __init__(self, encode):
-        self.encode = encode
-        self.clear()
 
-    def clear(self) -> None:
-        self.codes = Codes()
-        self.ids = np.zeros(0, np.int32)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+def encode_texts(encode, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after another, and the number of ids of each.
 
-    def _codes(self, text: bytes) -> list[int]:
-        # A plain key stands for itself after one space; a tuple holds a piece as it is.
-        look = self.codes.__getitem__
-        if _RUN.search(text):
-            return [look((p.encode(),)) for p in _PIECE.findall(text.decode())]
-        first, *rest = text.split(b" ")
-        return [*([look((first,))] if first else []), *map(look, rest)]
-
-    def encode_texts(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after another, and the number of ids of each."""
-        if len(self.codes) > MOST_PIECES:
-            self.clear()
-        known = len(self.codes)
-        rows = [np.array(self._codes(t) if t else [], np.int64) for t in texts]
-        if len(self.codes) > known:
-            new = [k[0] if type(k) is tuple else b" " + k for k in self.codes.since(known)]
-            ids, counts = self.encode(new)
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-            self.counts = np.concatenate([self.counts, counts])
-            self.ids = np.concatenate([self.ids, ids])
-        totals = np.array([self.counts[r].sum() for r in rows], np.int64)
-        flat = np.concatenate([np.zeros(0, np.int64), *rows])
-        return gather_runs(self.ids, self.starts[flat], self.counts[flat]), totals
+    ``encode`` takes the distinct pieces as an Arrow array of UTF-8, of which
+    some may be empty, and returns (ids of all, number of ids of each). Nothing is kept between calls,
+    so the memory depends on the size of ``texts`` alone."""
+    pieces, numbers, sizes = distinct_pieces(texts)
+    ids, counts = encode(pieces)
+    starts = np.cumsum(counts) - counts
+    totals = np.concatenate([[0], np.cumsum(counts[numbers])])
+    return gather_runs(ids, starts[numbers], counts[numbers]), np.diff(totals[np.concatenate([[0], np.cumsum(sizes)])])

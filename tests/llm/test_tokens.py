@@ -5,11 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparkload.llm import merge_replay, packing, token_counts
-from sparkload.llm.pieces import WORD_PATTERN
+from sparkload.llm.pieces import WORD_PATTERN, encode_texts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 # Made up for the tests: white space of all kinds, marks of special tokens, several scripts.
@@ -59,6 +60,35 @@ def test_token_counts_equal_library(docs):
         assert row.n_tokens == len(library.encode(row.text or "")), repr(row.text)
 
 
+def test_repeated_pieces_are_encoded_once():
+    seen = []
+
+    def encode(pieces):
+        seen.extend(pieces.to_pylist())
+        return np.arange(len(pieces), dtype=np.int32), np.ones(len(pieces), np.int64)
+
+    def read_back(texts):
+        seen.clear()
+        ids, counts = encode_texts(encode, texts)
+        return [b"".join(seen[i] for i in row) for row in np.split(ids, np.cumsum(counts)[:-1])]
+
+    texts = [b"in the end the end", None, b"", b" the end", b"the end"]
+    assert read_back(texts) == [t or b"" for t in texts]
+    assert seen.count(b" end") == seen.count(b" the") == 1
+    runs = [b"a  b \n c a  b \n c", b"a b", b" \n c "]
+    assert read_back(runs) == runs
+    assert seen.count(b" \n c") == 1
+
+
+def test_only_plain_words_take_the_fast_encoder():
+    plain = [" the", " café,\n", " a<b|c"]
+    others = ["the", "", " ", " a b", " \n", " \xa0x", " \x1cx", " 日本", " a<|b", "  a"]
+    pieces = pa.array([p.encode() for p in [*others, *plain, ""]], pa.large_binary())
+    for part in (pieces, pieces.slice(3)):
+        simple = packing.simple_pieces(part)
+        assert [p.decode() for p in part.filter(pa.array(simple)).to_pylist()] == plain
+
+
 def test_packing_keeps_every_token_in_few_sequences(spark, docs):
     from tokenizers import Tokenizer
 
