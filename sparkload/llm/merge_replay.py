@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from sparkload.llm.columns import Codes, add_columns, gather_runs, lists
+from sparkload.llm.columns import Codes, add_columns, gather_runs, lists, stored
 from sparkload.llm.pieces import WORD_PATTERN, encode_texts
 from sparkload.session import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The new words of this much text are encoded together. Each replay has a cost of its own.
-REPLAY_BYTES = 16 << 20
+REPLAY_BYTES = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -222,4 +222,6 @@ def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
     )
-    return decode(ids, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = decode(ids, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    # Storing limits the batches of texts and ids that the workers hold.
+    return stored(digests, "token_digests")

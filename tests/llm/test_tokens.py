@@ -1,5 +1,6 @@
 """Encoding, counting and packing against the public tokenizer libraries."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -43,6 +44,24 @@ def test_merge_replay_equals_library_and_decodes_back(docs):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_digests_are_stored_once_for_every_document(spark, tmp_path):
+    import tiktoken
+
+    ranks = merge_replay.read_ranks(os.path.join(FOLDER, merge_replay.RANK_FILE))
+    library = tiktoken.Encoding("t", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = {1: "in the end " * 3000, 2: None, 3: "", 4: "a  b\n é"}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digests = merge_replay.document_token_digests(spark, str(tmp_path))
+    # Only a stored result is computed with small batches for the workers.
+    assert digests.inputFiles() and all("token_digests" in file for file in digests.inputFiles())
+    found = {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in digests.collect()}
+    for n, text in texts.items():
+        ids = library.encode_ordinary(text or "")
+        written = ",".join(map(str, ids)).encode()
+        assert found.pop(n) == (len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
+    assert not found
+
+
 def test_replay_takes_the_lower_merge_that_appears_first():
     # ab (4) makes abc (3) possible, which must come before the second ab of the word.
     ranks = {b"a": 0, b"b": 1, b"c": 2, b"abc": 3, b"ab": 4, b"abcab": 5}
