@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sparkload.llm.columns import add_columns, as_bytes, byte_slices, lists, stored
+from sparkload.llm.columns import add_columns, as_bytes, byte_slices, lists, releasing, stored
 from sparkload.session import read_table
 
 MIN_DOCS = 10
@@ -163,7 +163,7 @@ def _without_lines(docs: DataFrame, sent: Broadcast | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns, *counts], [*names, "n_lines", "n_dropped"])
 
     return docs.mapInArrow(
-        run, StructType([*kept, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+        releasing(run), StructType([*kept, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     )
 
 

@@ -290,9 +290,9 @@ def pack(df: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     numbered = numbered.withColumn("_rank", F.col("_rank") + F.col("_begin")).drop("_share", "_begin", "_row")
 
     # The plan has a few rows for each length, so it is small at any corpus size.
-    plan = spark.createDataFrame(
-        places, "_length long, _low long, _high long, _times long, _sequence long, _offset long"
-    )
+    # As an Arrow table it reaches the executors without Python workers of its own.
+    names = ["_length", "_low", "_high", "_times", "_sequence", "_offset"]
+    plan = spark.createDataFrame(pa.table([*np.array(places, np.int64).T], names))
     number = F.col("_rank") - F.col("_low")
     return (
         numbered.join(

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkload.llm.columns import Codes, add_columns, as_bytes, byte_slices, lists, stored
+from sparkload.llm.columns import Codes, add_columns, as_bytes, byte_slices, lists, releasing, stored
 from sparkload.llm.components import components
 from sparkload.llm.key_filter import KeyFilter
 from sparkload.session import read_table
@@ -185,7 +185,7 @@ def common_shingles(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owners)], ["key", "set_id"])
 
     sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(COMMON_SAMPLE)) == 0)
-    owners = sample.mapInArrow(emit, "key long, set_id long").groupBy("key")
+    owners = sample.mapInArrow(releasing(emit), "key long, set_id long").groupBy("key")
     return owners.agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("key")
 
 
@@ -228,8 +228,8 @@ def shared_keys(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHI
             rows, told = rows[:, -1:], last
 
     schema = "key long, set_id long, n long, reach long"
-    keys = docs.select("text").mapInArrow(emit, schema)
-    return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(meet, schema)
+    keys = docs.select("text").mapInArrow(releasing(emit), schema)
+    return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(releasing(meet), schema)
 
 
 def compare(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -254,7 +254,7 @@ def compare(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT,
 
     first = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(releasing(run), "a long, b long")
 
 
 def _may_be_similar(percent: int):

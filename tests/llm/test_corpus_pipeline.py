@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparkload.llm import packing, shingle_join
-from sparkload.llm.columns import BATCH_CONF, stored
+from sparkload.llm.columns import BATCH_CONF, releasing, stored
 
 
 def similarity(a, b, size):
@@ -50,3 +50,38 @@ def test_long_texts_reach_python_in_small_batches(spark):
     found = stored(texts.mapInArrow(sizes, "size long"), "sizes").collect()
     assert sum(r.size for r in found) >= 40_000_000 and max(r.size for r in found) < 12_000_000
     assert spark.conf.get(BATCH_CONF, None) is None
+
+
+def test_a_worker_returns_the_memory_of_its_task():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    last = []
+
+    def run(batches):
+        blocks = [b"x" * 100_000 for _ in range(2000)]
+        last.append(b"x" * 100_000)  # stays behind the others, so that the heap cannot shrink from its end
+        yield len(blocks)
+
+    before = resident()
+    assert [*releasing(run)([])] == [2000]
+    assert resident() - before < 50_000_000
+
+
+def test_packing_plans_without_python_workers(spark):
+    lengths = spark.range(0, 3000, 1, 3).select((F.col("id") % 700 + 1).alias("length"))
+    packing.pack(lengths).collect()  # compiles what it needs
+    made = []
+    parallelize = type(spark.sparkContext).parallelize
+
+    def watched(context, rows, *more):
+        made.append(rows)
+        return parallelize(context, rows, *more)
+
+    type(spark.sparkContext).parallelize = watched
+    try:
+        assert packing.pack(lengths).count() == 3000
+    finally:
+        type(spark.sparkContext).parallelize = parallelize
+    assert not made
