@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkload.llm.columns import Codes, add_columns, as_bytes, byte_slices, lists, releasing, stored
+from sparkload.llm.columns import add_columns, as_bytes, byte_slices, gather_runs, lists, releasing, stored
 from sparkload.llm.components import components
 from sparkload.llm.key_filter import KeyFilter
 from sparkload.session import read_table
@@ -37,11 +37,18 @@ LIST_COST = 8
 # Shingles count as common if one text in so many has at least two different texts with them.
 COMMON_SAMPLE = 8
 SKETCH_LONGS = 8
-MOST_WORDS = 1_000_000
+# Words of more bytes are hashed one by one.
+LONG_WORD = 64
+# A task remembers up to this many sets whose keys it has given out.
+MOST_SEEN = 1_000_000
 # Up to this many text keys are sent to all tasks to find their texts; more are joined.
 SENT_KEYS = 2_000_000
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+# The same, with a space for all white space of ASCII.
+_PLAIN = _LOWER.translate(bytes(32 if 9 <= c <= 13 else c for c in range(256)))
+# Masks of the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -95,58 +102,100 @@ class Similarity:
         first = np.arange(n - self.partners(n)[0] + 1)
         return (n - first) * (100 + self.percent) // self.percent - n
 
+    def subset_keys(self, elements: np.ndarray) -> np.ndarray:
+        """A key for each subset that a small set may share with another small one."""
+        values, keys = mix(elements + np.uint64(0x9E3779B97F4A7C15)), []
+        for size in self.subset_sizes(len(elements), self.small):
+            sums = [values[list(chosen)].sum() for chosen in combinations(range(len(elements)), size)]
+            keys.append(mix(np.array(sums, np.uint64) + np.uint64(size)))
+        return np.concatenate(keys)
+
+    def listed(self, counts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(chosen, reaches)``: the places of the elements that sets list as keys.
+
+        ``counts`` has the sizes of the sets and ``common`` tells for the elements of
+        all, one set after another, whether they are common; those are listed last."""
+        ends = np.cumsum(counts)
+        starts = np.repeat(ends - counts, counts)
+        rare = np.concatenate([[0], np.cumsum(~common)])
+        before = rare[:-1] - rare[starts]  # rare elements of the same set before each
+        order = np.where(common, np.repeat(rare[ends] - rare[ends - counts], counts) + np.arange(len(common)) - starts - before, before)
+        lengths = np.where(100 * counts // self.percent > self.small, counts + self.percent * -counts // 100 + 1, 0)
+        chosen = np.flatnonzero(order < np.repeat(lengths, counts))
+        n = np.repeat(counts, counts)[chosen]
+        return chosen, (n - order[chosen]) * (100 + self.percent) // self.percent - n
+
     def keys(self, elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(keys, reaches)`` of a set, given as distinct 64-bit hashes in order and
         whether each is common. Similar sets share a key that reaches both sizes."""
-        n, keys, reaches = len(elements), [], []
-        if 0 < n <= self.small:
-            values = mix(elements + np.uint64(0x9E3779B97F4A7C15))
-            for size in self.subset_sizes(n, self.small):
-                sums = [values[list(chosen)].sum() for chosen in combinations(range(n), size)]
-                keys.append(mix(np.array(sums, np.uint64) + np.uint64(size)))
-                reaches.append(np.full(len(sums), self.small))
-        if n and self.partners(n)[-1] > self.small:
-            reaches.append(self.reaches(n))
-            keys.append(np.concatenate([elements[~common], elements[common]])[: len(reaches[-1])])
-        return (np.concatenate(keys), np.concatenate(reaches)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-
-
-class ShingleHasher:
-    """The shingle sets of texts as sorted 64-bit hashes. Keeps a hash for each
-    distinct word of a task."""
-
-    def __init__(self, size: int):
+        chosen, reaches = self.listed(np.array([len(elements)]), common)
+        if not 0 < len(elements) <= self.small:
+            return elements[chosen], reaches
+        keys = self.subset_keys(elements)
+        return np.concatenate([keys, elements[chosen]]), np.concatenate([np.full(len(keys), self.small), reaches])
+
+
+def hashed_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of some texts, one text after another, and
+    how many words each has."""
+    text = b" ".join([*(t or b"" for t in texts), b" " * 8]).translate(_PLAIN)
+    inside = np.frombuffer(text, np.uint8) != ord(" ")
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    # Eight bytes from every place on; what follows the word is masked out.
+    blocks = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    hashes = mix(sizes.astype(np.uint64))
+    longer, at = np.arange(len(sizes)), 0
+    while len(longer) and at < LONG_WORD:
+        block = blocks[starts[longer] + at] & _FIRST_BYTES[np.minimum(sizes[longer] - at, 8)]
+        hashes[longer] = mix(hashes[longer] ^ block)
+        at += 8
+        longer = longer[sizes[longer] > at]
+    if len(longer):
         from xxhash import xxh64_intdigest
 
-        self.digest, self.size = xxh64_intdigest, size
-        self.factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
-        self.clear()
-
-    def clear(self) -> None:
-        self.codes, self.hashes = Codes(), np.zeros(0, np.uint64)
-
-    def sets(self, texts: list[bytes | None]):
-        if len(self.codes) > MOST_WORDS:
-            self.clear()
-        known = len(self.codes)
-        rows = [np.array([*map(self.codes.__getitem__, words_of(t))], np.int64) for t in texts]
-        new = np.array([self.digest(w) for w in self.codes.since(known)], np.uint64)
-        self.hashes = np.concatenate([self.hashes, new])
-        for row in rows:
-            words, size = self.hashes[row], min(self.size, len(row))
-            if not size:
-                yield words
-                continue
-            count = len(words) - size + 1
-            total = np.full(count, self.size - size, np.uint64)
-            for i in range(size):
-                total += words[i : i + count] * self.factors[i]
-            yield np.unique(mix(total))
-
-
-def set_id(elements: np.ndarray) -> int:
-    """One 64-bit number for a set, signed."""
-    return int(mix(np.array([mix(elements).sum() + np.uint64(len(elements))], np.uint64)).view(np.int64)[0])
+        ends = (starts + sizes)[longer].tolist()
+        hashes[longer] = [xxh64_intdigest(text[a:b]) for a, b in zip(starts[longer].tolist(), ends)]
+    bounds = np.cumsum([0, *(len(t or b"") + 1 for t in texts)])
+    return hashes, np.diff(np.searchsorted(starts, bounds))
+
+
+def hashed_shingles(texts: list[bytes | None], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of some texts as sorted 64-bit hashes, one set after
+    another, and the size of each set."""
+    words, lengths = hashed_words(texts)
+    factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    totals = np.zeros(len(words), np.uint64)
+    for i in range(min(size, len(words))):
+        totals[: len(words) - i] += words[i:] * factors[i]
+    # Shingles do not reach into the next text; a text with fewer words has one of them all.
+    firsts = np.cumsum(lengths) - lengths
+    counts = np.where(lengths < size, np.minimum(lengths, 1), lengths - size + 1)
+    short = np.flatnonzero((lengths > 0) & (lengths < size))
+    totals[firsts[short]] = size - lengths[short]
+    for i in range(size - 1):
+        longer = short[lengths[short] > i]
+        totals[firsts[longer]] += words[firsts[longer] + i] * factors[i]
+
+    elements = mix(gather_runs(totals, firsts, counts))
+    ends = np.cumsum(counts)
+    for a, b in zip((ends - counts).tolist(), ends.tolist()):
+        elements[a:b].sort()
+    new = np.append(True, elements[1:] != elements[:-1])[: len(elements)]
+    new[(ends - counts)[counts > 0]] = True
+    before = np.concatenate([[0], np.cumsum(new)])
+    return elements[new], before[ends] - before[ends - counts]
+
+
+def split_sets(elements: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    return np.split(elements, np.cumsum(counts)[:-1])
+
+
+def set_ids(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One signed 64-bit number for each of some sets, which stand one after another."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements), dtype=np.uint64)])
+    ends = np.cumsum(counts)
+    return mix(sums[ends] - sums[ends - counts] + counts.astype(np.uint64)).view(np.int64)
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
@@ -160,13 +209,11 @@ def describe_sets(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     without words and equal for texts with the same shingles, and ``sketch``."""
 
     def start():
-        hasher = ShingleHasher(size)
-
         def compute(texts):
-            found = [(len(s), set_id(s) if len(s) else None, sketch(s)) for s in hasher.sets(texts)]
-            sizes, ids, sketches = zip(*found)
-            counts = np.full(len(found), SKETCH_LONGS)
-            return [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists(np.concatenate(sketches), counts)]
+            elements, counts = hashed_shingles(texts, size)
+            ids = pa.array(set_ids(elements, counts), mask=counts == 0)
+            sketches = [sketch(own) for own in split_sets(elements, counts)]
+            return [pa.array(counts), ids, lists(np.concatenate(sketches), np.full(len(counts), SKETCH_LONGS))]
 
         return compute
 
@@ -177,12 +224,11 @@ def common_shingles(docs: DataFrame, size: int) -> DataFrame:
     """``(key)``: shingles that several different texts of a sample have."""
 
     def emit(batches):
-        hasher = ShingleHasher(size)
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                sets = list(hasher.sets(as_bytes(part, "text")))
-                owners = np.repeat(np.array([set_id(s) for s in sets], np.int64), [len(s) for s in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owners)], ["key", "set_id"])
+                elements, counts = hashed_shingles(as_bytes(part, "text"), size)
+                owners = np.repeat(set_ids(elements, counts), counts)
+                yield pa.RecordBatch.from_arrays([pa.array(elements.view(np.int64)), pa.array(owners)], ["key", "set_id"])
 
     sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(COMMON_SAMPLE)) == 0)
     owners = sample.mapInArrow(releasing(emit), "key long, set_id long").groupBy("key")
@@ -196,18 +242,26 @@ def shared_keys(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHI
     names = ["key", "set_id", "n", "reach"]
 
     def emit(batches):
-        hasher, similarity, seen = ShingleHasher(size), Similarity(percent), set()
+        similarity, seen = Similarity(percent), set()
         for batch in batches:
             for part in byte_slices(batch, "text", 2 << 20):
-                if len(seen) > MOST_WORDS:
+                if len(seen) > MOST_SEEN:
                     seen.clear()
-                rows = [np.zeros((4, 0), np.int64)]
-                for elements in hasher.sets(as_bytes(part, "text")):
-                    own = set_id(elements)
-                    if len(elements) and own not in seen:  # a copy has the same keys
-                        seen.add(own)
-                        keys, reaches = similarity.keys(elements, common.has(elements))
-                        rows.append(np.stack([keys.view(np.int64), np.full(len(keys), own), np.full(len(keys), len(elements)), reaches]))
+                elements, counts = hashed_shingles(as_bytes(part, "text"), size)
+                ids = set_ids(elements, counts)
+                new = np.zeros(len(ids), bool)  # a copy has the same keys
+                new[np.unique(ids, return_index=True)[1]] = True
+                new &= [own not in seen for own in ids.tolist()]
+                seen.update(ids.tolist())
+                elements, counts, ids = elements[np.repeat(new, counts)], counts[new], ids[new]
+
+                chosen, reaches = similarity.listed(counts, common.has(elements))
+                owners = np.repeat(np.arange(len(ids)), counts)[chosen]
+                rows = [np.stack([elements[chosen].view(np.int64), ids[owners], counts[owners], reaches])]
+                ends = np.cumsum(counts)
+                for i in np.flatnonzero((counts > 0) & (counts <= similarity.small)).tolist():
+                    keys = similarity.subset_keys(elements[ends[i] - counts[i] : ends[i]]).view(np.int64)
+                    rows.append(np.stack([keys, *(np.full(len(keys), v) for v in (ids[i], counts[i], similarity.small))]))
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(rows, axis=1)], names)
 
     def meet(batches):
@@ -235,11 +289,24 @@ def shared_keys(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHI
 def compare(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """The pairs (a, b) whose texts are similar, by the shingles themselves."""
 
+    def may_pass(part):
+        """Which pairs are similar by the hashes of their shingles, which takes less time."""
+        firsts = split_sets(*hashed_shingles(as_bytes(part, "text_a"), size))
+        found, last, own = [], None, None
+        for j, first, text in zip(part.column(1).to_pylist(), firsts, as_bytes(part, "text_b")):
+            if j != last:
+                last, own = j, hashed_shingles([text], size)[0]
+            both = np.sort(np.concatenate([first, own]))
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            found.append(100 * shared >= percent * (len(both) - shared))
+        return np.array(found, bool)
+
     def run(batches):
         last, own = None, set()
         for batch in batches:
             found = []
             for part in byte_slices(batch, "text_a"):
+                part = part.filter(pa.array(may_pass(part)))
                 a, b = part.column(0).to_pylist(), part.column(1).to_pylist()
                 for i, j, text_a, text_b in zip(a, b, as_bytes(part, "text_a"), as_bytes(part, "text_b")):
                     if j != last:

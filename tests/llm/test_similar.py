@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -77,6 +78,40 @@ def test_similar_sets_always_share_a_key():
         assert any(lists[0][k] >= len(second) and lists[1][k] >= len(first) for k in lists[0].keys() & lists[1].keys())
 
 
+def test_hashed_shingles_are_the_sets_of_the_texts(copies):
+    rng = random.Random(8)
+    # Made-up words that differ in length, case, one letter or trailing zeros only.
+    words = ["a", "a\0", "a\0\0", "\0", "B", "b", "\u00c9", *("x" * n + end for n in (6, 7, 8, 15, 63, 64, 90) for end in "yz")]
+    texts = [*copies, *(rng.choice([" ", "\t\v ", "\n"]).join(rng.choices(words, k=n)) for n in range(60)), None, ""]
+    texts = [None if t is None else t.encode() for t in texts]
+    for size in (1, 4):
+        elements, counts = shingle_join.hashed_shingles(texts, size)
+        hashes = shingle_join.split_sets(elements, counts)
+        sets = [shingle_join.shingles(t, size) for t in texts]
+        assert counts.tolist() == [len(s) for s in sets]
+        own = {}
+        for _ in range(2):  # texts share as many hashes as shingles
+            for i, j in zip(range(len(texts)), rng.sample(range(len(texts)), len(texts))):
+                own[i, j] = len(np.intersect1d(hashes[i], hashes[j]))
+        assert own == {(i, j): len(sets[i] & sets[j]) for i, j in own}
+
+
+def test_words_are_hashed_in_a_fraction_of_the_time_of_their_sets():
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(100_000)}" for _ in range(400)).encode() for _ in range(1500)]
+
+    def seconds(run):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            run()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    plain = seconds(lambda: [shingle_join.shingles(t, 4) for t in texts])
+    assert seconds(lambda: shingle_join.hashed_shingles(texts, 4)) < plain / 2
+
+
 def test_one_copy_stays_and_rows_without_id(spark):
     text = " ".join(f"w{n}" for n in range(100))
     rows = [(5, text, "x"), (2, text + " end", "y"), (None, text, "z"), (9, "another text", None), (9, "another text", None)]
