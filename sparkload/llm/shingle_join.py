@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkload.llm.columns import add_columns, as_bytes, byte_slices, gather_runs, lists, releasing, stored
+from sparkload.llm.columns import add_columns, as_bytes, byte_slices, gather_runs, lists, releasing, stored, stored_result
 from sparkload.llm.components import components
 from sparkload.llm.key_filter import KeyFilter
 from sparkload.session import read_table
@@ -428,8 +428,8 @@ def keep_one_of_each(docs: DataFrame, percent: int = SIMILAR_PERCENT, size: int
     """The rows of ``docs`` without near copies: of each group one row stays, of
     those with the smallest doc_id. Rows without doc_id and texts without words
     stay. A doc_id may stand for several texts; each is judged on its own."""
-    rows = stored(
-        group_documents(docs.select("doc_id", "text"), percent, size)
+    rows = stored_result(
+        lambda: group_documents(docs.select("doc_id", "text"), percent, size)
         .where("doc_id is not null and group is not null")
         .select("doc_id", "text_key", "group", "component_id"),
         "grouped",

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small rows made up for the tests."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,32 @@ def test_long_texts_reach_python_in_small_batches(spark):
     assert spark.conf.get(BATCH_CONF, None) is None
 
 
+def stored_bytes(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {path: path.stat().st_size for path in folder.rglob("*.parquet")}
+
+
+def test_one_copy_of_each_leaves_no_texts_on_disk(spark):
+    # Made-up texts of random words, of which each has a near copy.
+    words = F.expr("transform(sequence(1, 300), n -> hex(xxhash64(id div 2, n)))")
+    end = F.when(F.col("id") % 2 == 1, " end").otherwise("")
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.array_join(words, " "), end).alias("text"))
+    docs = stored(docs, "texts_with_copies")
+    before = stored_bytes(spark)
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    after = stored_bytes(spark)
+    assert before.keys() <= after.keys()
+    assert sum(after.values()) - sum(before.values()) < 100_000
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 400, 2)]
+
+
+def test_stored_tokens_take_less_space_than_in_memory(spark):
+    numbers = F.expr("transform(sequence(1, 1000), n -> lpad(hex(pmod(xxhash64(id, n), 4096)), 8, '0'))")
+    before = stored_bytes(spark)
+    stored(spark.range(0, 500, 1, 1).select(F.unhex(F.array_join(numbers, "")).alias("tokens")), "tokens")
+    assert sum(stored_bytes(spark).values()) - sum(before.values()) < 0.75 * 4 * 500 * 1000
+
+
 def test_a_worker_returns_the_memory_of_its_task():
     def resident():
         with open("/proc/self/statm") as file:
